@@ -82,11 +82,31 @@ def _day(raw: _Raw, name: str) -> Column:
 
 def standardize_v2(df: DataFrame) -> DataFrame:
     """The 19-column v2 staging record, one row per raw row, unfiltered."""
+    return df.select(*v2_columns(df))
+
+
+def standardize_v1(df: DataFrame) -> DataFrame:
+    """The 15-column v1 staging record: codes as text with no null fill."""
+    return df.select(*v1_columns(df))
+
+
+def v2_column(df: DataFrame, name: str) -> Column:
+    """One named column of the v2 staging record, over the raw snapshot."""
+    return dict(zip(V2_STAGING_COLUMNS, v2_columns(df)))[name]
+
+
+def v1_column(df: DataFrame, name: str) -> Column:
+    """One named column of the v1 staging record, over the raw snapshot."""
+    return dict(zip(V1_STAGING_COLUMNS, v1_columns(df)))[name]
+
+
+def v2_columns(df: DataFrame) -> list[Column]:
+    """The v2 staging columns, in order, as expressions over the raw snapshot."""
     raw = _Raw(df)
     raw.require(V2_RAW_COLUMNS, "v2")
     status_type = raw.dtype("acstd121")
     type_text = C.as_text(raw.col("actpd121"))
-    return df.select(
+    return [
         F.coalesce(C.lenient_int(raw.col("fintd121"), raw.dtype("fintd121")), F.lit(0)).alias("FINANCE_TYPE"),
         C.exact_sum(*[_amount(raw, n) for n in ("capod121", "scpod121", "baldd121", "intod121", "sinod121")]).alias(
             "ACCOUNT_BALANCE"
@@ -110,15 +130,15 @@ def standardize_v2(df: DataFrame) -> DataFrame:
         F.lit(None).cast(DecimalType(38, 10)).alias("PRE_PAYMENT_AMOUNT"),
         F.lit(C.LOAN_PRODUCT_CODE).alias("PRODUCT_CODE"),
         F.lit(None).cast(StringType()).alias("PRODUCT_SUB_STATUS"),
-    )
+    ]
 
 
-def standardize_v1(df: DataFrame) -> DataFrame:
-    """The 15-column v1 staging record: codes as text with no null fill."""
+def v1_columns(df: DataFrame) -> list[Column]:
+    """The v1 staging columns, in order, as expressions over the raw snapshot."""
     raw = _Raw(df)
     raw.require(V1_RAW_COLUMNS, "v1")
     status_type = raw.dtype("acstd121")
-    return df.select(
+    return [
         C.as_text(raw.col("fintd121")).alias("FINANCE_TYPE"),
         C.as_text(raw.col("flind121")).alias("FLEXI_LOAN_FLAG"),
         C.money(C.exact_sum(*[_amount(raw, n) for n in ("capod121", "scpod121", "baldd121")]), 15, 2).alias(
@@ -138,4 +158,4 @@ def standardize_v1(df: DataFrame) -> DataFrame:
         C.money(raw.col("scpod121"), 15, 2).alias("SUPPL_CAPITAL_OUTSTANDING"),
         C.money(raw.col("baldd121"), 15, 2).alias("BALANCE_DUE"),
         _day(raw, "dtlid121").alias("CONTRACT_TERM_CLOSE_DATE"),
-    )
+    ]

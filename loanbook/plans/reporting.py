@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanbook.operators import routing as R
+from loanbook.operators.aggregates import side_by_side
 from loanbook.plans import jobs
 from loanbook.sources import sinks
 from loanbook.sources.readers import V1_CODE_TABLES, V2_CODE_TABLES, TableFolder, read_text_table
@@ -120,10 +121,10 @@ def run_counts_v2(spark: SparkSession, folder: str) -> DataFrame:
             F.regexp_extract("value", r"\[(\d+)\]", 1).cast("bigint").alias(name)
         )
 
-    return (
-        count_of(jobs.SOURCE_COUNT_FOLDER).withColumnRenamed(jobs.SOURCE_COUNT_FOLDER, "stagingCount")
-        .crossJoin(count_of(jobs.EXCEPTION_COUNT_FOLDER).withColumnRenamed(jobs.EXCEPTION_COUNT_FOLDER, "excepTionsCount"))
-        .crossJoin(count_of(jobs.REPORTING_COUNT_FOLDER).withColumnRenamed(jobs.REPORTING_COUNT_FOLDER, "parquetCount"))
+    return side_by_side(
+        count_of(jobs.SOURCE_COUNT_FOLDER).withColumnRenamed(jobs.SOURCE_COUNT_FOLDER, "stagingCount"),
+        count_of(jobs.EXCEPTION_COUNT_FOLDER).withColumnRenamed(jobs.EXCEPTION_COUNT_FOLDER, "excepTionsCount"),
+        count_of(jobs.REPORTING_COUNT_FOLDER).withColumnRenamed(jobs.REPORTING_COUNT_FOLDER, "parquetCount"),
     )
 
 
