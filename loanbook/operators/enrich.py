@@ -29,15 +29,25 @@ MAX_BROADCAST_ROWS = 100_000
 SOURCE_COLUMN = "source"
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Broadcast hint for ``df`` only when it holds at most ``max_rows`` rows.
+def broadcastable(tables: list[DataFrame], max_rows: int = MAX_BROADCAST_ROWS) -> list[bool]:
+    """Whether each table holds at most ``max_rows`` rows, checked in one job.
 
-    The check reads at most ``max_rows + 1`` rows, so it is cheap even when
-    the table turned out to be large.
+    At most ``max_rows + 1`` rows of each table are read, so the check stays
+    cheap even when a table turned out to be large.
     """
-    if max_rows > 0 and df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    if max_rows <= 0 or not tables:
+        return [False] * len(tables)
+    probes = [t.limit(max_rows + 1).select(F.lit(i).alias("__table")) for i, t in enumerate(tables)]
+    stacked = probes[0]
+    for p in probes[1:]:
+        stacked = stacked.unionByName(p)
+    counts = {r["__table"]: r["n"] for r in stacked.groupBy("__table").agg(F.count(F.lit(1)).alias("n")).collect()}
+    return [counts.get(i, 0) <= max_rows for i in range(len(tables))]
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Broadcast hint for ``df`` only when it holds at most ``max_rows`` rows."""
+    return F.broadcast(df) if broadcastable([df], max_rows)[0] else df
 
 
 @dataclass(frozen=True)
@@ -87,13 +97,21 @@ def prepared_lookup(lookup: DataFrame, spec: LookupJoin) -> tuple[DataFrame, lis
     return lookup.select(*key_cols, *[F.col(p) for p in payload]), payload
 
 
-def lookup_join(df: DataFrame, lookup: DataFrame, spec: LookupJoin, max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Left-join ``df`` with one code table and keep its payload columns only."""
+def lookup_join(df: DataFrame, lookup: DataFrame, spec: LookupJoin, max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+                broadcast: bool | None = None) -> DataFrame:
+    """Left-join ``df`` with one code table and keep its payload columns only.
+
+    ``broadcast`` says whether the prepared code table may be broadcast;
+    None checks its size against ``max_broadcast_rows`` first.
+    """
     right, payload = prepared_lookup(lookup, spec)
     clash = [p for p in payload if p.lower() in {c.lower() for c in df.columns}]
     if clash:
         raise ValueError(f"code table {spec.name} would add columns that already exist: {clash}")
-    right = bounded_broadcast(right, max_broadcast_rows)
+    if broadcast is None:
+        broadcast = broadcastable([right], max_broadcast_rows)[0]
+    if broadcast:
+        right = F.broadcast(right)
     cond = None
     for i, k in enumerate(spec.keys):
         eq = df[k.left_column] == right[f"__k{i}"]
@@ -168,7 +186,11 @@ V1_LOOKUPS = (
 
 def enrich(df: DataFrame, lookups: dict[str, DataFrame], specs, source_tag: str = C.DEFAULT_SOURCE_TAG,
            max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Apply the code-table joins in order, then tag every row's SOURCE_CODE."""
-    for spec in specs:
-        df = lookup_join(df, lookups[spec.name], spec, max_broadcast_rows)
+    """Apply the code-table joins in order, then tag every row's SOURCE_CODE.
+
+    The sizes of all code tables are checked together in one small job.
+    """
+    small = broadcastable([prepared_lookup(lookups[s.name], s)[0] for s in specs], max_broadcast_rows)
+    for spec, broadcast in zip(specs, small):
+        df = lookup_join(df, lookups[spec.name], spec, max_broadcast_rows, broadcast)
     return df.withColumn("SOURCE_CODE", F.lit(source_tag))

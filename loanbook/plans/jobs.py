@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,19 +27,42 @@ REPORTING_COUNT_FOLDER = "_ParquetCount"
 CONTROL_FILE_FOLDER = "_controlFile"
 
 
-@dataclass(frozen=True)
 class V2Plan:
-    staging: DataFrame
-    exceptions: DataFrame
-    clean: DataFrame
-    with_supplement: DataFrame
-    report: DataFrame
+    """The lazy v2 outputs over one set of inputs.
+
+    The enriched report is declared on first use, so queries that need only
+    staged or routed rows never look at the code tables.
+    """
+
+    def __init__(self, raw: DataFrame, supplement: DataFrame, lookups: dict[str, DataFrame],
+                 source_tag: str = DEFAULT_SOURCE_TAG, max_broadcast_rows: int = E.MAX_BROADCAST_ROWS):
+        self.staging = standardize_v2(raw)
+        self.exceptions = R.filter_exceptions(self.staging)
+        self.clean = R.filter_clean(self.staging)
+        self.with_supplement = E.join_supplement(self.clean, supplement)
+        self._lookups = lookups
+        self._source_tag = source_tag
+        self._max_broadcast_rows = max_broadcast_rows
+
+    @cached_property
+    def report(self) -> DataFrame:
+        return E.enrich(self.with_supplement, self._lookups, E.V2_LOOKUPS, self._source_tag,
+                        self._max_broadcast_rows)
 
 
-@dataclass(frozen=True)
 class V1Plan:
-    staging: DataFrame
-    report: DataFrame
+    """The lazy v1 outputs: all rows staged, then enriched without filtering."""
+
+    def __init__(self, raw: DataFrame, lookups: dict[str, DataFrame], source_tag: str = DEFAULT_SOURCE_TAG,
+                 max_broadcast_rows: int = E.MAX_BROADCAST_ROWS):
+        self.staging = standardize_v1(raw)
+        self._lookups = lookups
+        self._source_tag = source_tag
+        self._max_broadcast_rows = max_broadcast_rows
+
+    @cached_property
+    def report(self) -> DataFrame:
+        return E.enrich(self.staging, self._lookups, E.V1_LOOKUPS, self._source_tag, self._max_broadcast_rows)
 
 
 @dataclass(frozen=True)
@@ -51,19 +75,13 @@ class RunCounts:
 def build_v2(raw: DataFrame, supplement: DataFrame, lookups: dict[str, DataFrame],
              source_tag: str = DEFAULT_SOURCE_TAG, max_broadcast_rows: int = E.MAX_BROADCAST_ROWS) -> V2Plan:
     """Declare every v2 output over the given inputs (nothing runs)."""
-    staging = standardize_v2(raw)
-    clean = R.filter_clean(staging)
-    with_supplement = E.join_supplement(clean, supplement)
-    report = E.enrich(with_supplement, lookups, E.V2_LOOKUPS, source_tag, max_broadcast_rows)
-    return V2Plan(staging, R.filter_exceptions(staging), clean, with_supplement, report)
+    return V2Plan(raw, supplement, lookups, source_tag, max_broadcast_rows)
 
 
 def build_v1(raw: DataFrame, lookups: dict[str, DataFrame], source_tag: str = DEFAULT_SOURCE_TAG,
              max_broadcast_rows: int = E.MAX_BROADCAST_ROWS) -> V1Plan:
     """Declare the v1 outputs: all rows, enriched without filtering."""
-    staging = standardize_v1(raw)
-    report = E.enrich(staging, lookups, E.V1_LOOKUPS, source_tag, max_broadcast_rows)
-    return V1Plan(staging, report)
+    return V1Plan(raw, lookups, source_tag, max_broadcast_rows)
 
 
 @dataclass(frozen=True)

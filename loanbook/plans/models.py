@@ -14,12 +14,11 @@ gradients across partitions.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loanbook.functions import columns as C
@@ -109,17 +108,33 @@ def labelled_history(snapshots: DataFrame, last_date) -> DataFrame:
     return snapshots.filter((horizon_end <= F.lit(last_date)) & F.col("status").isin(*ACTIVE_STATUSES))
 
 
+def closure_probability(model: PipelineModel) -> Column:
+    """The fitted model's closure probability as a built-in column expression.
+
+    The scaled features and the logistic function are written out from the
+    fitted means, deviations, coefficients and intercept, so scoring runs
+    inside whole-stage code generation and no task closure holds the model
+    (whose training summary refers to the session).  A feature with zero
+    deviation scales to 0, as in ``StandardScaler``.
+    """
+    scaler, logistic = model.stages[1], model.stages[2]
+    margin = F.lit(float(logistic.intercept))
+    for name, mean, std, coef in zip(FEATURES, scaler.mean.toArray(), scaler.std.toArray(),
+                                     logistic.coefficients.toArray()):
+        if std > 0:
+            margin = margin + F.lit(float(coef / std)) * (F.col(name) - F.lit(float(mean)))
+    return F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))
+
+
 def closure_propensity(raw: DataFrame, supplement: DataFrame) -> DataFrame:
     """Scores for the active accounts of the latest snapshot date."""
-    snapshots = account_snapshots(raw, supplement).persist()
+    snapshots = account_snapshots(raw, supplement)
     last_date = last_snapshot_date(snapshots)
     model = _pipeline().fit(labelled_history(snapshots, last_date))
     current = snapshots.filter((F.col("info_date") == F.lit(last_date)) & F.col("status").isin(*ACTIVE_STATUSES))
-    scored = model.transform(current)
-    probability = F.element_at(vector_to_array(F.col("probability")), 2)
-    return scored.select(
+    return current.select(
         "acnod121", F.col("info_date").alias("score_date"), F.col("status").cast("int").alias("acstd121"),
-        probability.alias("closure_probability"),
+        closure_probability(model).alias("closure_probability"),
     )
 
 
@@ -128,13 +143,14 @@ def holdout_auc(raw: DataFrame, supplement: DataFrame, holdout_months: int = 4)
 
     The model is trained only on earlier snapshots, as it would be in use.
     """
-    snapshots = account_snapshots(raw, supplement).persist()
+    snapshots = account_snapshots(raw, supplement)
     labelled = labelled_history(snapshots, last_snapshot_date(snapshots))
     cut = F.add_months(F.lit(last_snapshot_date(labelled)), -holdout_months)
     train, test = labelled.filter(F.col("info_date") <= cut), labelled.filter(F.col("info_date") > cut)
     model = _pipeline().fit(train)
-    evaluator = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction")
-    return float(evaluator.evaluate(model.transform(test)))
+    scored = test.select(closure_probability(model).alias("score"), "label")
+    evaluator = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="score")
+    return float(evaluator.evaluate(scored))
 
 
 def closure_propensity_model(spark: SparkSession, folder: str) -> DataFrame:

@@ -26,9 +26,31 @@ CSV_TEXT_OPTIONS = {
 }
 
 
-def read_raw_accounts(spark: SparkSession, path: str) -> DataFrame:
-    """The published account snapshot (Parquet)."""
-    return spark.read.parquet(path)
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the session has cores.
+
+    Parquet cannot split a row group, so a small snapshot delivered as one
+    file with one row group scans in a single task, and every stage fused
+    with the scan (standardisation, broadcast joins, writes) runs on one core.
+    Such a scan is spread round-robin over the cores.  A large snapshot
+    already scans in many splits and is returned unchanged, so no shuffle is
+    added where the data is big.  Filters and column pruning still reach the
+    scan below the spread.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
+def read_raw_accounts(spark: SparkSession, path: str, spread: bool = True) -> DataFrame:
+    """The published account snapshot (Parquet).
+
+    ``spread`` spreads a small, unsplittable snapshot over the cores (see
+    ``spread_small_scan``); pass False where the stored row order matters.
+    """
+    df = spark.read.parquet(path)
+    return spread_small_scan(df) if spread else df
 
 
 def read_supplement(spark: SparkSession, path: str) -> DataFrame:
@@ -64,8 +86,8 @@ class TableFolder:
     def path(self, name: str) -> str:
         return os.path.join(self.root, f"{name}.parquet")
 
-    def raw_accounts(self, spark: SparkSession) -> DataFrame:
-        return read_raw_accounts(spark, self.path("raw_accounts"))
+    def raw_accounts(self, spark: SparkSession, spread: bool = True) -> DataFrame:
+        return read_raw_accounts(spark, self.path("raw_accounts"), spread)
 
     def supplement(self, spark: SparkSession) -> DataFrame:
         return read_supplement(spark, self.path("supplement"))

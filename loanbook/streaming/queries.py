@@ -19,7 +19,7 @@ from loanbook.streaming import jobs as S
 
 
 def _raw(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    schema = TableFolder(folder).raw_accounts(spark).schema
+    schema = TableFolder(folder).raw_accounts(spark, spread=False).schema
     return S.raw_stream(spark, S.table_glob(folder, "raw_accounts"), schema, max_files_per_trigger)
 
 
@@ -29,7 +29,7 @@ def streaming_staging_v2(spark: SparkSession, folder: str) -> DataFrame:
     sink = os.path.join(root, "staging")
     raw = _raw(spark, folder)
     S.staging_stream_v2(raw, sink, os.path.join(root, "checkpoint")).awaitTermination()
-    schema = jobs.build_v2(TableFolder(folder).raw_accounts(spark), *_v2_static(spark, folder)).staging.schema
+    schema = jobs.build_v2(TableFolder(folder).raw_accounts(spark, spread=False), *_v2_static(spark, folder)).staging.schema
     return S.read_batches(spark, sink, schema)
 
 
@@ -45,7 +45,7 @@ def streaming_report_v2(spark: SparkSession, folder: str) -> DataFrame:
     out = {n: os.path.join(root, n) for n in ("staging", "exceptions", "reporting")}
     S.report_stream_v2(_raw(spark, folder), supplement, lookups, out["staging"], out["exceptions"],
                        out["reporting"], os.path.join(root, "checkpoint")).awaitTermination()
-    schema = jobs.build_v2(TableFolder(folder).raw_accounts(spark), supplement, lookups).report.schema
+    schema = jobs.build_v2(TableFolder(folder).raw_accounts(spark, spread=False), supplement, lookups).report.schema
     return S.read_batches(spark, out["reporting"], schema)
 
 
@@ -56,7 +56,7 @@ def streaming_report_v1(spark: SparkSession, folder: str) -> DataFrame:
     staging, reporting = os.path.join(root, "staging"), os.path.join(root, "reporting")
     S.report_stream_v1(_raw(spark, folder), lookups, staging, reporting,
                        os.path.join(root, "checkpoint")).awaitTermination()
-    schema = jobs.build_v1(TableFolder(folder).raw_accounts(spark), lookups).report.schema
+    schema = jobs.build_v1(TableFolder(folder).raw_accounts(spark, spread=False), lookups).report.schema
     return S.read_batches(spark, reporting, schema)
 
 
@@ -71,7 +71,7 @@ def streaming_routing_counts_v2(spark: SparkSession, folder: str) -> DataFrame:
 def streaming_latest_version(spark: SparkSession, folder: str) -> DataFrame:
     """Maintain the latest version per account and date from the stream; return it."""
     root = new_work_dir(spark, "stream-latest")
-    schema = TableFolder(folder).raw_accounts(spark).schema
+    schema = TableFolder(folder).raw_accounts(spark, spread=False).schema
     table = loads.RestatementTable(spark, os.path.join(root, "table"), None, schema)
     S.latest_version_stream(_raw(spark, folder), table, os.path.join(root, "checkpoint")).awaitTermination()
     return table.state()
