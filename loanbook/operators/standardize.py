@@ -69,10 +69,19 @@ class _Raw:
             )
 
 
-def _amount(raw: _Raw, name: str) -> Column:
-    """A raw amount usable in arithmetic: numbers as they are, text as double."""
-    if isinstance(raw.dtype(name), StringType):
+def _amount(raw: _Raw, name: str, parts: int = 1) -> Column:
+    """A raw amount usable in a sum of ``parts`` amounts.
+
+    Text is read as a double.  A decimal so wide that adding ``parts`` of
+    them would exceed 38 digits is narrowed first (keeping its scale), since
+    Spark would otherwise drop decimals from the sum to make room.
+    """
+    dtype = raw.dtype(name)
+    if isinstance(dtype, StringType):
         return raw.col(name).try_cast("double")
+    if isinstance(dtype, DecimalType) and dtype.precision + parts - 1 > 38:
+        precision = 38 - (parts - 1)
+        return raw.col(name).try_cast(DecimalType(precision, min(dtype.scale, precision)))
     return raw.col(name)
 
 
@@ -108,7 +117,7 @@ def v2_columns(df: DataFrame) -> list[Column]:
     type_text = C.as_text(raw.col("actpd121"))
     return [
         F.coalesce(C.lenient_int(raw.col("fintd121"), raw.dtype("fintd121")), F.lit(0)).alias("FINANCE_TYPE"),
-        C.exact_sum(*[_amount(raw, n) for n in ("capod121", "scpod121", "baldd121", "intod121", "sinod121")]).alias(
+        C.exact_sum(*[_amount(raw, n, 5) for n in ("capod121", "scpod121", "baldd121", "intod121", "sinod121")]).alias(
             "ACCOUNT_BALANCE"
         ),
         C.fixed_width_number(raw.col("acnod121"), C.V2_ACCOUNT_NUMBER_WIDTH).alias("ACCOUNT_NUMBER"),
@@ -141,7 +150,7 @@ def v1_columns(df: DataFrame) -> list[Column]:
     return [
         C.as_text(raw.col("fintd121")).alias("FINANCE_TYPE"),
         C.as_text(raw.col("flind121")).alias("FLEXI_LOAN_FLAG"),
-        C.money(C.exact_sum(*[_amount(raw, n) for n in ("capod121", "scpod121", "baldd121")]), 15, 2).alias(
+        C.money(C.exact_sum(*[_amount(raw, n, 3) for n in ("capod121", "scpod121", "baldd121")]), 15, 2).alias(
             "ACCOUNT_BALANCE"
         ),
         C.fixed_width_number(raw.col("acnod121"), C.V1_ACCOUNT_NUMBER_WIDTH).alias("ACCOUNT_NUMBER"),

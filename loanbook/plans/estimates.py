@@ -79,16 +79,19 @@ def heavy_customers_v2(spark: SparkSession, folder: str, share: float = HEAVY_SH
 def audit_sample_v2(spark: SparkSession, folder: str, fraction: float = 0.01, seed: int = 17) -> DataFrame:
     """Repeatable Bernoulli sample of report rows for manual audit.
 
-    Each row is kept independently with probability ``fraction``.  The coin
-    of a row is a hash of its content, the seed and its index among identical
-    rows, so the sample does not depend on partitioning or task order and the
-    same seed always returns the same rows.  Identical rows are first counted
-    map-side, so a row repeated many times is not gathered into one task.
+    Each report row is kept independently with probability ``fraction``.
+    The coin of a row is a hash of its audited values, the seed and its index
+    among rows with the same audited values, so the sample does not depend on
+    partitioning or task order and the same seed always returns the same
+    rows.  Rows are first counted per audited values (map-side), so a value
+    repeated many times is never gathered row by row into one task, and only
+    the audited columns are shuffled: the kept copies of a value follow the
+    same binomial law whether or not the rows differ in other columns.
     """
     cols = ["ACCOUNT_NUMBER", DATE, "ACCOUNT_STATUS_CODE", "SUB_PRODUCT_CODE", "ACCOUNT_BALANCE"]
     report = v2_plan(spark, folder).report
-    copies = report.groupBy(*[report[c] for c in report.columns]).agg(F.count(F.lit(1)).alias("__copies"))
-    row_hash = F.xxhash64(*[F.col(c) for c in report.columns], F.lit(seed))
+    copies = report.groupBy(*cols).agg(F.count(F.lit(1)).alias("__copies"))
+    row_hash = F.xxhash64(*[F.col(c) for c in cols], F.lit(seed))
 
     def coin(i):
         return (F.pmod(F.xxhash64(row_hash, i), F.lit(1 << 40)) / F.lit(float(1 << 40))) < F.lit(fraction)
