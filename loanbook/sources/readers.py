@@ -35,12 +35,15 @@ def spread_small_scan(df: DataFrame) -> DataFrame:
     Such a scan is spread round-robin over the cores.  A large snapshot
     already scans in many splits and is returned unchanged, so no shuffle is
     added where the data is big.  Filters and column pruning still reach the
-    scan below the spread.
+    scan below the spread.  A session that cannot report partitions (Spark
+    Connect has no RDD view) reads the scan as it is.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
         return df
-    return df.repartition(cores)
+    return df if partitions >= cores else df.repartition(cores)
 
 
 def read_raw_accounts(spark: SparkSession, path: str, spread: bool = True) -> DataFrame:

@@ -169,3 +169,15 @@ def test_status_transitions_add_up_to_accounts_on_both_dates(spark, sf001):
     for r in history.status_transitions(spark, sf001).collect():
         got[r.from_info_date] += r.transition_count
     assert dict(got) == want
+
+
+def test_small_scans_are_spread_and_large_ones_left_alone(spark, sf001):
+    from loanbook.sources.readers import read_raw_accounts, spread_small_scan
+
+    cores = spark.sparkContext.defaultParallelism
+    path = os.path.join(sf001, "raw_accounts.parquet")
+    assert read_raw_accounts(spark, path).rdd.getNumPartitions() == cores
+    kept = read_raw_accounts(spark, path, spread=False)
+    assert plan_text(kept).count("Exchange") == 0
+    wide = spark.range(0, 1000, 1, cores * 2)
+    assert spread_small_scan(wide) is wide
