@@ -21,6 +21,24 @@ def _spread(df: DataFrame, partitions: int | None) -> DataFrame:
     return df if not partitions else df.repartition(partitions)
 
 
+def _group_by_partition_values(df: DataFrame, partition_by) -> DataFrame:
+    """Gather rows of the same output partition values before a partitioned write.
+
+    Without it every task writes one file per value it holds, so a history
+    of many dates written from many tasks becomes tasks x dates small files.
+    The rebalance hint shuffles by the partition values; adaptive execution
+    then coalesces small values and splits large ones to the advisory
+    partition size, so files come out near that size and no task receives a
+    whole large date.  Without adaptive execution a value would land in one
+    task, so the rows are written as they are.
+    """
+    if not partition_by:
+        return df
+    if df.sparkSession.conf.get("spark.sql.adaptive.enabled", "true").lower() != "true":
+        return df
+    return df.hint("rebalance", *partition_by)
+
+
 def observed(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
     """``df`` with a row counter that fills in when an action runs on it."""
     obs = Observation(name)
@@ -37,7 +55,7 @@ def write_csv(df: DataFrame, path: str, partitions: int | None = None, partition
 
     Returns the number of rows written.
     """
-    df, obs = observed(_spread(df, partitions), f"csv:{path}")
+    df, obs = observed(_spread(_group_by_partition_values(df, partition_by), partitions), f"csv:{path}")
     writer = df.write.mode(mode).options(**CSV_TEXT_OPTIONS)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -71,7 +89,7 @@ def write_parquet(df: DataFrame, path: str, partitions: int | None = None, parti
     older Hive and Impala readers of the report expect.
     """
     spark = df.sparkSession
-    df, obs = observed(_spread(df, partitions), f"parquet:{path}")
+    df, obs = observed(_spread(_group_by_partition_values(df, partition_by), partitions), f"parquet:{path}")
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
