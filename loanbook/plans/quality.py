@@ -370,7 +370,10 @@ def supplement_coverage_v2(spark: SparkSession, folder: str) -> DataFrame:
         F.count_if(F.col("__n") >= 1).alias("matched_rows"),
         F.count_if(F.col("__n") >= 2).alias("multi_match_rows"),
     )
-    staged_keys = plan.staging.select(F.col("ACCOUNT_NUMBER").alias("__acct")).filter(F.col("__acct").isNotNull())
+    # Distinct first: repeats of an account across dates collapse map-side before the anti-join.
+    staged_keys = plan.staging.select(F.col("ACCOUNT_NUMBER").alias("__acct")).filter(
+        F.col("__acct").isNotNull()
+    ).distinct()
     orphans = per_key.join(staged_keys, per_key["__key"] == staged_keys["__acct"], "left_anti").agg(
         F.count(F.lit(1)).alias("orphan_keys")
     )
