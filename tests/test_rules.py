@@ -214,3 +214,24 @@ def test_code_table_size_check_reads_a_bounded_prefix(spark):
     small = spark.range(3)
     assert E.broadcastable([big, small], max_rows=10) == [False, True]
     assert E.broadcastable([small], max_rows=0) == [False]
+
+
+def test_unique_lookup_keys_keep_the_row_count(spark, sf01):
+    from loanbook.sources.readers import V2_CODE_TABLES, TableFolder
+
+    t = TableFolder(sf01)
+    raw = t.raw_accounts(spark)
+    lookups = {spec.name: _unique_by_join_keys(t.code_table(spark, spec.name), spec) for spec in E.V2_LOOKUPS}
+    supplement = t.supplement(spark).dropDuplicates(["DM9_ACCOUNT_NUMBER"])
+    plan = jobs.build_v2(raw, supplement, lookups)
+    assert sorted(lookups) == sorted(V2_CODE_TABLES)
+    assert plan.report.count() == plan.clean.count()
+
+
+def _unique_by_join_keys(table, spec):
+    """One code row per join key, as the join compares keys."""
+    normalised = [(k.right_rule(F.col(k.right_column)) if k.right_rule else F.col(k.right_column)).alias(f"__u{i}")
+                  for i, k in enumerate(spec.keys)]
+    keyed = table.select("*", *normalised)
+    names = [f"__u{i}" for i in range(len(spec.keys))]
+    return keyed.dropDuplicates(names).drop(*names)
