@@ -181,3 +181,19 @@ def test_small_scans_are_spread_and_large_ones_left_alone(spark, sf001):
     assert plan_text(kept).count("Exchange") == 0
     wide = spark.range(0, 1000, 1, cores * 2)
     assert spread_small_scan(wide) is wide
+
+
+def test_outputs_that_would_erase_another_folder_are_refused(spark, sf001):
+    import pytest
+
+    root = new_work_dir(spark, "paths")
+    plan = reporting.v2_plan(spark, sf001)
+    nested = jobs.V2Outputs(os.path.join(root, "out"), os.path.join(root, "exc"), os.path.join(root, "out", "rep"))
+    with pytest.raises(ValueError):
+        jobs.run_v2(spark, plan, nested)
+    over_input = jobs.V2Outputs(os.path.join(root, "s"), os.path.join(root, "e"), os.path.dirname(sf001))
+    with pytest.raises(ValueError):
+        jobs.run_v2(spark, plan, over_input, inputs=reporting.v2_inputs(sf001))
+    same = jobs.V2Outputs(os.path.join(root, "x"), os.path.join(root, "x"), os.path.join(root, "r"))
+    with pytest.raises(ValueError):
+        jobs.run_v2(spark, plan, same)
