@@ -197,3 +197,29 @@ def test_outputs_that_would_erase_another_folder_are_refused(spark, sf001):
     same = jobs.V2Outputs(os.path.join(root, "x"), os.path.join(root, "x"), os.path.join(root, "r"))
     with pytest.raises(ValueError):
         jobs.run_v2(spark, plan, same)
+
+
+def test_null_account_numbers_in_the_supplement_join_are_split_as_skew(spark):
+    from loanbook.operators.enrich import join_supplement
+
+    # Made-up keys: a third of the rows have no account number, so they all hash to one partition.
+    left = spark.range(60000).select(
+        F.when(F.col("id") % 3 == 0, F.lit(None)).otherwise(F.lpad(F.col("id").cast("string"), 25, "0"))
+        .alias("ACCOUNT_NUMBER"), F.col("id").alias("v"))
+    supplement = spark.range(0, 60000, 2).select(
+        F.lpad(F.col("id").cast("string"), 25, "0").alias("DM9_ACCOUNT_NUMBER"), F.lit(1).alias("DM9_X"))
+    small_thresholds = {
+        "spark__sql__adaptive__enabled": "true",
+        "spark__sql__autoBroadcastJoinThreshold": "-1",
+        "spark__sql__adaptive__autoBroadcastJoinThreshold": "-1",
+        "spark__sql__adaptive__skewJoin__skewedPartitionThresholdInBytes": "1k",
+        "spark__sql__adaptive__skewJoin__skewedPartitionFactor": "2",
+        "spark__sql__adaptive__advisoryPartitionSizeInBytes": "8k",
+    }
+    with sinks.session_conf(spark, **small_thresholds):
+        joined = join_supplement(left, supplement)
+        rows = joined.collect()
+        # The final adaptive plan is only held by the query that ran.
+        final = joined._jdf.queryExecution().executedPlan().toString()
+    assert len(rows) == 60000 and sum(1 for r in rows if r.DM9_X is not None) == 20000
+    assert "SortMergeJoin(skew=true)" in final
