@@ -89,11 +89,13 @@ def report_stream_v2(raw: DataFrame, supplement: DataFrame, lookups: dict[str, D
 
     def each(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
-        plan = jobs.build_v2(batch, supplement, lookups)
-        plan.staging.write.mode("overwrite").parquet(batch_folder(staging, batch_id))
-        plan.exceptions.write.mode("overwrite").parquet(batch_folder(exceptions, batch_id))
-        plan.report.write.mode("overwrite").parquet(batch_folder(reporting, batch_id))
-        batch.unpersist()
+        try:
+            plan = jobs.build_v2(batch, supplement, lookups)
+            plan.staging.write.mode("overwrite").parquet(batch_folder(staging, batch_id))
+            plan.exceptions.write.mode("overwrite").parquet(batch_folder(exceptions, batch_id))
+            plan.report.write.mode("overwrite").parquet(batch_folder(reporting, batch_id))
+        finally:
+            batch.unpersist()
 
     return _start(raw.writeStream.foreachBatch(each), checkpoint, available_now)
 
@@ -104,10 +106,12 @@ def report_stream_v1(raw: DataFrame, lookups: dict[str, DataFrame], staging: str
 
     def each(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
-        plan = jobs.build_v1(batch, lookups)
-        plan.staging.write.mode("overwrite").parquet(batch_folder(staging, batch_id))
-        plan.report.write.mode("overwrite").parquet(batch_folder(reporting, batch_id))
-        batch.unpersist()
+        try:
+            plan = jobs.build_v1(batch, lookups)
+            plan.staging.write.mode("overwrite").parquet(batch_folder(staging, batch_id))
+            plan.report.write.mode("overwrite").parquet(batch_folder(reporting, batch_id))
+        finally:
+            batch.unpersist()
 
     return _start(raw.writeStream.foreachBatch(each), checkpoint, available_now)
 
