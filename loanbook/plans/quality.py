@@ -75,31 +75,30 @@ def raw_schema_check(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def raw_column_profile(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows, NULLs and exact distinct values of every raw column.
-
-    Distinct values are counted in one pass: the columns are unpivoted to
-    (column, value text) pairs, which are de-duplicated map-side and then
-    counted per column.  Text of one column's type orders by value, so
-    decimals compare by value and timestamps to the microsecond.
+    """Rows, NULLs and exact distinct values of every raw column, from one scan.
+
+    The columns are unpivoted to (column, value text) pairs, and the pairs
+    are counted per value (map-side, so a value repeated across many rows
+    is one partial count per task).  Per column, the counts add up to the
+    rows, the count of the NULL value is the NULL count, and the number of
+    non-NULL values is the distinct count.  Text of one column's type orders
+    by value, so decimals compare by value and timestamps to the
+    microsecond.  Every column gets a row, even for an empty snapshot.
     """
     raw = _raw(spark, folder)
     names = raw.columns
-    totals = raw.agg(
-        F.count(F.lit(1)).alias("__rows"),
-        *[F.count_if(F.col(f"`{c}`").isNull()).alias(f"__n{i}") for i, c in enumerate(names)],
-    )
     stack_args = ", ".join(f"'{c}', CAST(`{c}` AS STRING)" for c in names)
-    pairs = raw.selectExpr(f"stack({len(names)}, {stack_args}) AS (column_name, value)").filter(
-        F.col("value").isNotNull()
-    )
-    distinct = pairs.distinct().groupBy("column_name").agg(F.count(F.lit(1)).alias("distinct_count"))
-    null_args = ", ".join(f"'{c}', __n{i}" for i, c in enumerate(names))
-    per_column = totals.selectExpr(
-        "__rows AS row_count", f"stack({len(names)}, {null_args}) AS (column_name, null_count)"
+    pairs = raw.selectExpr(f"stack({len(names)}, {stack_args}) AS (column_name, value)")
+    per_value = pairs.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("__n"))
+    per_column = per_value.groupBy("column_name").agg(
+        F.sum("__n").alias("row_count"),
+        F.sum(F.when(F.col("value").isNull(), F.col("__n")).otherwise(F.lit(0))).alias("null_count"),
+        F.count("value").alias("distinct_count"),
     )
-    return per_column.join(distinct, "column_name", "left").select(
-        "column_name", F.col("row_count").cast("bigint"), F.col("null_count").cast("bigint"),
-        F.coalesce("distinct_count", F.lit(0)).cast("bigint").alias("distinct_count"),
+    columns = spark.createDataFrame([(c,) for c in names], "column_name string")
+    return columns.join(per_column, "column_name", "left").select(
+        "column_name",
+        *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("row_count", "null_count", "distinct_count")],
     )
 
 

@@ -223,3 +223,14 @@ def test_null_account_numbers_in_the_supplement_join_are_split_as_skew(spark):
         final = joined._jdf.queryExecution().executedPlan().toString()
     assert len(rows) == 60000 and sum(1 for r in rows if r.DM9_X is not None) == 20000
     assert "SortMergeJoin(skew=true)" in final
+
+
+def test_column_profile_of_an_empty_snapshot_lists_every_column(spark, sf001):
+    from loanbook.plans import quality
+
+    folder = new_work_dir(spark, "empty-profile")
+    raw = spark.read.parquet(os.path.join(sf001, "raw_accounts.parquet"))
+    raw.limit(0).write.parquet(os.path.join(folder, "raw_accounts.parquet"))
+    rows = quality.raw_column_profile(spark, folder).collect()
+    assert sorted(r.column_name for r in rows) == sorted(raw.columns)
+    assert all((r.row_count, r.null_count, r.distinct_count) == (0, 0, 0) for r in rows)
