@@ -25,7 +25,8 @@ FIELDS = {
 }
 END = b"\r\n\r\n"
 RECORDS_PER_FILE = 2000
-RECORD = "archive string, offset long, url string, ip string, date string, mime string, header binary, payload binary, digest string, truncated boolean"
+RECORDS_PER_FRAME = 500
+RECORD = "archive string, offset long, url string, ip string, date string, mime string, header binary, payload binary, payload_bytes long, digest string, truncated boolean"
 
 
 def digest_of(payload: bytes) -> str:
@@ -55,20 +56,27 @@ def arc_records(content: bytes):
         at = start + length
 
 
-def read_arc(archives: DataFrame) -> DataFrame:
+def read_arc(archives: DataFrame, bodies: bool = True) -> DataFrame:
     """Records of ARC files (columns archive, a name, and content, the bytes); null content has none.
 
-    HTTP captures are split into header and payload; other records are all payload.
+    HTTP captures are split into header and payload; other records are all
+    payload.  Without ``bodies`` these two columns are null, which is enough to
+    find equal payloads.
     """
 
+    names = [column.split(" ")[0] for column in RECORD.split(", ")]
+
     def parse(batches):
         for batch in batches:
+            rows = []
             for archive, content in zip(batch["archive"], batch["content"]):
-                rows = []
                 for offset, fields, block, short in arc_records(content or b""):
                     header, gap, payload = block.partition(END) if block.startswith(b"HTTP/") else (b"", b"", block)
-                    rows.append((archive, offset, fields["url"], fields["ip"], fields["date"], fields["mime"], header + gap, payload, digest_of(payload), short))
-                yield pd.DataFrame(rows, columns=[c.split(" ")[0] for c in RECORD.split(", ")])
+                    rows.append((archive, offset, fields["url"], fields["ip"], fields["date"], fields["mime"], *((header + gap, payload) if bodies else (None, None)), len(payload), digest_of(payload), short))
+                    if len(rows) == RECORDS_PER_FRAME:
+                        yield pd.DataFrame(rows, columns=names)
+                        rows = []
+            yield pd.DataFrame(rows, columns=names)
 
     return archives.select("archive", "content").mapInPandas(parse, RECORD)
 
@@ -78,13 +86,14 @@ def record_id(archive: str, offset: int) -> str:
     return f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{archive}#{offset}')}>"
 
 
-def to_warc(records: DataFrame, revisit_from_bytes: int = 0) -> DataFrame:
-    """One WARC record (column record, binary) for every ARC record.
+def to_warc(archives: DataFrame, revisit_from_bytes: int = 0) -> DataFrame:
+    """One WARC record (column record, binary) for every record of ARC files.
 
     Of the captures with equal payloads of at least ``revisit_from_bytes``
     bytes, the earliest is stored whole; ties go to the first archive and offset.
     """
-    first = (records.where(F.length("payload") >= revisit_from_bytes).groupBy("digest")
+    records = read_arc(archives)
+    first = (read_arc(archives, bodies=False).where(F.col("payload_bytes") >= revisit_from_bytes).groupBy("digest")
              .agg(F.min(F.struct("date", "archive", "offset")).alias("first")))
 
     def write(batches):
@@ -105,7 +114,7 @@ def warc_record(r) -> bytes:
         "WARC-Target-URI": r.url,
         "WARC-IP-Address": r.ip,
         "WARC-Payload-Digest": f"sha1:{r.digest}",
-        "WARC-Payload-Length": len(r.payload),
+        "WARC-Payload-Length": r.payload_bytes,
     }
     if not original:
         fields["WARC-Profile"] = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"

@@ -112,7 +112,7 @@ def archived_captures(archives: DataFrame) -> DataFrame:
     """
     spark = archives.sparkSession
     folder = new_work_dir(spark, "warc")
-    records.write_warc(records.to_warc(records.read_arc(archives)), folder)
+    records.write_warc(records.to_warc(archives), folder)
     fields = F.col("fields")
     return records.read_warc(spark, folder).select(
         fields["WARC-Record-ID"].alias("record_id"),
