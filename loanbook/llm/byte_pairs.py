@@ -25,6 +25,7 @@ from array import array
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -33,8 +34,10 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 # Characters that the pattern looks at from the start of a match (the longest contraction).
 LOOKAHEAD = 3
 LEAF_CHARS = 2048
-LEAF_BYTES = 32
-CACHED_PIECES = 200_000
+LEAF_BYTES = 4
+SMALL_BYTES = 64
+KEPT_BYTES = 16
+CACHED_PIECES = 300_000
 NO_TOKEN = 1 << 60
 TWO_SPACES = re.compile(r"\s\s")
 LONE_SPACE = re.compile(r"(?<=\S) (?=\S)")
@@ -57,8 +60,8 @@ class Encoder:
         self.find = regex.compile(pattern).findall
         self.bytes_of = {rank: token for token, rank in ranks.items()}
         self.parts: dict[str, list[int]] = {}
-        self.pieces: dict[str, list[int]] = {}
-        self.neighbours: dict[tuple[int, int], bool] = {}
+        self.pieces: dict[bytes, list[int]] = {}
+        self.pairs: dict[tuple[int, int], bool] = {}
 
     def __reduce__(self):
         return Encoder, (self.ranks, self.pattern)
@@ -67,7 +70,7 @@ class Encoder:
         """Token ids of a whole text; special tokens in it are ordinary text."""
         # No match crosses a single space between two other characters, so joining there needs no window.
         parts = text.split(" ") if TWO_SPACES.search(text) is None else LONE_SPACE.split(text)
-        ids, known = self.encode_part(parts[0]), self.parts
+        ids, known = [*self.encode_part(parts[0])], self.parts
         for part in parts[1:]:
             found = known.get(part)
             if found is None:
@@ -80,17 +83,10 @@ class Encoder:
         return ids
 
     def encode_part(self, text: str) -> list[int]:
-        ids: list[int] = []
-        for piece in self.split(text):
-            found = self.pieces.get(piece)
-            if found is None:
-                found = self.encode_piece(piece.encode("utf-8"))
-                if len(piece) <= 64:
-                    if len(self.pieces) >= CACHED_PIECES:
-                        self.pieces.clear()
-                    self.pieces[piece] = found
-            ids += found
-        return ids
+        pieces = self.split(text)
+        if len(pieces) == 1:
+            return self.encode_piece(pieces[0].encode("utf-8"))
+        return [token for piece in pieces for token in self.encode_piece(piece.encode("utf-8"))]
 
     def split(self, text: str) -> list[str]:
         """The matches of the split pattern, found half by half."""
@@ -122,38 +118,48 @@ class Encoder:
 
     def encode_piece(self, data: bytes) -> list[int]:
         """Token ids of one piece, encoded half by half."""
-        if data in self.ranks:
-            return [self.ranks[data]]
-        if len(data) <= LEAF_BYTES:
-            return self.merge(data)
-        middle = len(data) // 2
-        return self.join_tokens(self.encode_piece(data[:middle]), self.encode_piece(data[middle:]))
+        found = self.pieces.get(data)
+        if found is None:
+            if len(data) <= LEAF_BYTES:
+                return self.encode_window(data)
+            middle = len(data) // 2
+            found = self.join_tokens(self.encode_piece(data[:middle]), self.encode_piece(data[middle:]))
+        return found
 
     def join_tokens(self, left: list[int], right: list[int]) -> list[int]:
         a = b = 1
         while True:
-            a, b = min(a, len(left)), min(b, len(right))
-            window = self.merge(b"".join([self.bytes_of[t] for t in left[len(left) - a :] + right[:b]]))
+            window = self.encode_window(b"".join([self.bytes_of[t] for t in left[len(left) - a :] + right[:b]]))
             before = a == len(left) or self.are_neighbours(left[-a - 1], window[0])
             after = b == len(right) or self.are_neighbours(window[-1], right[b])
             if before and after:
                 return left[: len(left) - a] + window + right[b:]
-            a, b = (a if before else 2 * a), (b if after else 2 * b)
+            a, b = (a if before else min(2 * a, len(left))), (b if after else min(2 * b, len(right)))
 
     def are_neighbours(self, first: int, second: int) -> bool:
         """Whether the bytes of two tokens, side by side, are encoded as these two tokens."""
-        known = self.neighbours.get((first, second))
+        known = self.pairs.get((first, second))
         if known is None:
-            if len(self.neighbours) >= CACHED_PIECES:
-                self.neighbours.clear()
-            known = self.merge(self.bytes_of[first] + self.bytes_of[second]) == [first, second]
-            self.neighbours[first, second] = known
+            if len(self.pairs) >= CACHED_PIECES:
+                self.pairs.clear()
+            known = self.pairs[first, second] = self.encode_window(self.bytes_of[first] + self.bytes_of[second]) == [first, second]
         return known
 
+    def encode_window(self, data: bytes) -> list[int]:
+        """Token ids of a few bytes; short windows recur in many words and are kept."""
+        found = self.pieces.get(data)
+        if found is None:
+            found = [self.ranks[data]] if data in self.ranks else self.merge(data)
+            if len(data) <= KEPT_BYTES:
+                if len(self.pieces) >= CACHED_PIECES:
+                    self.pieces.clear()
+                self.pieces[data] = found
+        return found
+
     def merge(self, data: bytes) -> list[int]:
         """Join the neighbouring parts of lowest rank, leftmost first, until no joined part is a token."""
         ranks = self.ranks
-        if len(data) <= 2 * LEAF_BYTES:
+        if len(data) <= SMALL_BYTES:
             parts = [data[i : i + 1] for i in range(len(data))]
             joined = [ranks.get(data[i : i + 2], NO_TOKEN) for i in range(len(data) - 1)]
             while joined and (lowest := min(joined)) != NO_TOKEN:
@@ -217,6 +223,7 @@ def decode(tokens: Column, ranks: dict[bytes, int]) -> Column:
 
     @F.arrow_udf("binary")
     def data(rows: pa.Array) -> pa.Array:
-        return pa.array([decode_ids(row.as_py() or [], bytes_of) for row in rows], pa.binary())
+        ids, ends = rows.flatten().to_numpy().tolist(), np.cumsum(pc.fill_null(pc.list_value_length(rows), 0).to_numpy()).tolist()
+        return pa.array([decode_ids(ids[a:b], bytes_of) for a, b in zip([0, *ends], ends)], pa.binary())
 
     return data(tokens)
