@@ -45,6 +45,20 @@ def counted(lengths, word, pair):
     return np.concatenate(([START, TOTAL], keys)), np.concatenate(([(lengths > 0).sum(), lengths.sum()], counts))
 
 
+def table_of(keys: np.ndarray, tables: int) -> np.ndarray:
+    """Tables hold consecutive ranges of hashes, so that sorted keys are already in the order of the tables."""
+    return (keys >> np.uint64(32)) * np.uint64(tables) >> np.uint64(32)
+
+
+def packed(keys: np.ndarray) -> bytes:
+    """Sorted keys byte by byte: their leading bytes hardly change and compress to almost nothing."""
+    return np.ascontiguousarray(keys.view(np.uint8).reshape(-1, 8).T).tobytes()
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(np.uint64).reshape(-1)
+
+
 def own_counts(keys: np.ndarray, text: np.ndarray) -> np.ndarray:
     """How often each key occurs in its own text."""
     order = np.lexsort((keys, text))
@@ -68,27 +82,23 @@ def ngram_scores(docs: DataFrame, docs_per_block: int = DOCS_PER_BLOCK, docs_per
     def send(pdf: pd.DataFrame) -> pd.DataFrame:
         lengths, word, _, pair = ngrams(list(pdf["text"]))
         keys, counts = counted(lengths, word, pair)
-        table = (keys % np.uint64(tables)).astype(np.int64)
-        order = np.argsort(table, kind="stable")
-        cuts = np.searchsorted(table[order], np.arange(tables + 1))
-        parts = [order[a:b] for a, b in zip(cuts, cuts[1:])]
-        return pd.DataFrame({"table": np.arange(tables), "block": pdf["block"].iloc[0], "keys": [keys[p].tobytes() for p in parts],
+        cuts = np.searchsorted(table_of(keys, tables), np.arange(tables + 1, dtype=np.uint64))
+        parts = [slice(a, b) for a, b in zip(cuts, cuts[1:])]
+        return pd.DataFrame({"table": np.arange(tables), "block": pdf["block"].iloc[0], "keys": [packed(keys[p]) for p in parts],
                              "counts": [counts[p].astype(np.uint32).tobytes() for p in parts]})
 
     def add_up(pdf: pd.DataFrame) -> pd.DataFrame:
-        keys = np.concatenate([np.frombuffer(k, np.uint64) for k in pdf["keys"]])
+        keys = np.concatenate([unpacked(k) for k in pdf["keys"]])
         counts = np.concatenate([np.frombuffer(c, np.uint32) for c in pdf["counts"]])
         _, place = np.unique(keys, return_inverse=True)
-        totals = np.bincount(place, counts)[place].astype(np.int64)
+        totals = np.bincount(place, counts)[place].astype(np.uint64)
         cuts = np.cumsum([len(k) // 8 for k in pdf["keys"]])[:-1]
-        return pd.DataFrame({"block": pdf["block"], "table": pdf["table"], "totals": [t.tobytes() for t in np.split(totals, cuts)]})
+        return pd.DataFrame({"block": pdf["block"], "table": pdf["table"], "totals": [packed(t) for t in np.split(totals, cuts)]})
 
     def score(pdf: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
         lengths, word, before, pair = ngrams(list(pdf["text"]))
         keys, _ = counted(lengths, word, pair)
-        order = np.argsort((keys % np.uint64(tables)).astype(np.int64), kind="stable")
-        totals = np.empty(len(keys), np.int64)
-        totals[order] = np.concatenate([np.frombuffer(t, np.int64) for t in answers.sort_values("table")["totals"]])
+        totals = np.concatenate([unpacked(t) for t in answers.sort_values("table")["totals"]]).astype(np.int64)
         count = lambda wanted: totals[2:][np.searchsorted(keys[2:], wanted)]
         text = np.repeat(np.arange(len(lengths)), lengths)
         own = own_counts(word, text)
