@@ -87,9 +87,10 @@ def benchmark_seeds(benchmark: DataFrame) -> DataFrame:
 
     def seeds(batches):
         for batch in batches:
-            for item, text in zip(batch["item_id"], batch["text"]):
-                for hashes in seed_hashes(word_hashes(text)):
-                    yield pd.DataFrame({"hash": hashes.view(np.int64), "item_id": item, "at": np.arange(len(hashes), dtype=np.int32)})
+            found = [pd.DataFrame({"hash": hashes.view(np.int64), "item_id": item, "at": np.arange(len(hashes), dtype=np.int32)})
+                     for item, text in zip(batch["item_id"], batch["text"]) for hashes in seed_hashes(word_hashes(text))]
+            if found:
+                yield pd.concat(found)
 
     return benchmark.where("item_id IS NOT NULL AND text IS NOT NULL").select("item_id", "text").mapInPandas(seeds, "hash long, item_id long, at int")
 
