@@ -85,6 +85,10 @@ def customer_key(name_part: Column, number_part: Column) -> Column:
     )
 
 
+# Text that begins with a full date; casts alone would also read times and bare years.
+ISO_DATE = r"^\s*\d{4}-\d{2}-\d{2}(\s*$|[ T])"
+
+
 def calendar_date(c: Column, dtype: DataType) -> Column:
     """Calendar date of a date, timestamp or ISO date/date-time text.
 
@@ -96,7 +100,7 @@ def calendar_date(c: Column, dtype: DataType) -> Column:
     if isinstance(dtype, (TimestampType, TimestampNTZType)):
         return F.to_date(c)
     if isinstance(dtype, StringType):
-        return F.to_date(c.try_cast(TimestampType()))
+        return F.when(c.rlike(ISO_DATE), F.to_date(c.try_cast(TimestampType())))
     raise TypeError(f"cannot read a calendar date from a {dtype.simpleString()} column")
 
 

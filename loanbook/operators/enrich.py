@@ -3,13 +3,10 @@
 Every join is a left outer equi-join: an unmatched row keeps NULL payload,
 a NULL key never matches, and a repeated right-side key multiplies rows.
 
-Code tables are tiny and fixed in size, so they are broadcast -- but only
-after their row count has been checked against a bound; a code table that
-has grown past the bound is joined with an ordinary shuffle join instead.
-The supplement grows with the portfolio, so it is never hinted: adaptive
-query execution picks a broadcast at run time only when the shuffled side
-turns out to be small, and otherwise keeps the sort-merge join, whose skewed
-partitions it can split.
+No join is hinted.  Spark broadcasts the code tables because their files are
+small.  The supplement grows with the portfolio: adaptive query execution
+broadcasts it only when it turns out to be small, and otherwise keeps the
+sort-merge join, whose skewed partitions it can split.
 """
 
 from __future__ import annotations
@@ -22,34 +19,10 @@ from pyspark.sql import functions as F
 
 from loanbook.functions import columns as C
 
-# Largest code table that is broadcast to every executor.
-MAX_BROADCAST_ROWS = 100_000
-
 # Column name that code tables use for their system of origin; never reported.
 SOURCE_COLUMN = "source"
 
 
-def broadcastable(tables: list[DataFrame], max_rows: int = MAX_BROADCAST_ROWS) -> list[bool]:
-    """Whether each table holds at most ``max_rows`` rows, checked in one job.
-
-    At most ``max_rows + 1`` rows of each table are read, so the check stays
-    cheap even when a table turned out to be large.
-    """
-    if max_rows <= 0 or not tables:
-        return [False] * len(tables)
-    probes = [t.limit(max_rows + 1).select(F.lit(i).alias("__table")) for i, t in enumerate(tables)]
-    stacked = probes[0]
-    for p in probes[1:]:
-        stacked = stacked.unionByName(p)
-    counts = {r["__table"]: r["n"] for r in stacked.groupBy("__table").agg(F.count(F.lit(1)).alias("n")).collect()}
-    return [counts.get(i, 0) <= max_rows for i in range(len(tables))]
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Broadcast hint for ``df`` only when it holds at most ``max_rows`` rows."""
-    return F.broadcast(df) if broadcastable([df], max_rows)[0] else df
-
-
 @dataclass(frozen=True)
 class KeyPart:
     """One equality of a join: a left column against a right column.
@@ -97,21 +70,12 @@ def prepared_lookup(lookup: DataFrame, spec: LookupJoin) -> tuple[DataFrame, lis
     return lookup.select(*key_cols, *[F.col(p) for p in payload]), payload
 
 
-def lookup_join(df: DataFrame, lookup: DataFrame, spec: LookupJoin, max_broadcast_rows: int = MAX_BROADCAST_ROWS,
-                broadcast: bool | None = None) -> DataFrame:
-    """Left-join ``df`` with one code table and keep its payload columns only.
-
-    ``broadcast`` says whether the prepared code table may be broadcast;
-    None checks its size against ``max_broadcast_rows`` first.
-    """
+def lookup_join(df: DataFrame, lookup: DataFrame, spec: LookupJoin) -> DataFrame:
+    """Left-join ``df`` with one code table and keep its payload columns only."""
     right, payload = prepared_lookup(lookup, spec)
     clash = [p for p in payload if p.lower() in {c.lower() for c in df.columns}]
     if clash:
         raise ValueError(f"code table {spec.name} would add columns that already exist: {clash}")
-    if broadcast is None:
-        broadcast = broadcastable([right], max_broadcast_rows)[0]
-    if broadcast:
-        right = F.broadcast(right)
     cond = None
     for i, k in enumerate(spec.keys):
         eq = df[k.left_column] == right[f"__k{i}"]
@@ -184,13 +148,8 @@ V1_LOOKUPS = (
 )
 
 
-def enrich(df: DataFrame, lookups: dict[str, DataFrame], specs, source_tag: str = C.DEFAULT_SOURCE_TAG,
-           max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Apply the code-table joins in order, then tag every row's SOURCE_CODE.
-
-    The sizes of all code tables are checked together in one small job.
-    """
-    small = broadcastable([prepared_lookup(lookups[s.name], s)[0] for s in specs], max_broadcast_rows)
-    for spec, broadcast in zip(specs, small):
-        df = lookup_join(df, lookups[spec.name], spec, max_broadcast_rows, broadcast)
+def enrich(df: DataFrame, lookups: dict[str, DataFrame], specs, source_tag: str = C.DEFAULT_SOURCE_TAG) -> DataFrame:
+    """Apply the code-table joins in order, then tag every row's SOURCE_CODE."""
+    for spec in specs:
+        df = lookup_join(df, lookups[spec.name], spec)
     return df.withColumn("SOURCE_CODE", F.lit(source_tag))

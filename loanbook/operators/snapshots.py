@@ -34,15 +34,13 @@ def latest_version_rows(raw: DataFrame) -> DataFrame:
     repeats are kept once and differing rows sharing the top version all
     stay.  Arrival order plays no part.
 
-    After the de-duplication an account holds at most one row per snapshot
-    date and version, so the rows are hash-partitioned by account: the
+    Rows are hash-partitioned by account once: the de-duplication, the
     version window and every per-account step downstream (status history,
-    transitions, closures) reuse that partitioning instead of shuffling
-    again.
+    transitions, closures) reuse that partitioning.
     """
     account, snapshot, version = _name(raw, ACCOUNT), _name(raw, SNAPSHOT), _name(raw, VERSION)
     cols = raw.columns
-    distinct = raw.filter(F.col(account).isNotNull()).dropDuplicates().repartition(F.col(account))
+    distinct = raw.filter(F.col(account).isNotNull()).repartition(F.col(account)).dropDuplicates()
     w = Window.partitionBy(account, snapshot)
     top = distinct.withColumn("__top", F.max(version).over(w))
     keep = F.col(version).eqNullSafe(F.col("__top"))

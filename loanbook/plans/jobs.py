@@ -35,34 +35,30 @@ class V2Plan:
     """
 
     def __init__(self, raw: DataFrame, supplement: DataFrame, lookups: dict[str, DataFrame],
-                 source_tag: str = DEFAULT_SOURCE_TAG, max_broadcast_rows: int = E.MAX_BROADCAST_ROWS):
+                 source_tag: str = DEFAULT_SOURCE_TAG):
         self.staging = standardize_v2(raw)
         self.exceptions = R.filter_exceptions(self.staging)
         self.clean = R.filter_clean(self.staging)
         self.with_supplement = E.join_supplement(self.clean, supplement)
         self._lookups = lookups
         self._source_tag = source_tag
-        self._max_broadcast_rows = max_broadcast_rows
 
     @cached_property
     def report(self) -> DataFrame:
-        return E.enrich(self.with_supplement, self._lookups, E.V2_LOOKUPS, self._source_tag,
-                        self._max_broadcast_rows)
+        return E.enrich(self.with_supplement, self._lookups, E.V2_LOOKUPS, self._source_tag)
 
 
 class V1Plan:
     """The lazy v1 outputs: all rows staged, then enriched without filtering."""
 
-    def __init__(self, raw: DataFrame, lookups: dict[str, DataFrame], source_tag: str = DEFAULT_SOURCE_TAG,
-                 max_broadcast_rows: int = E.MAX_BROADCAST_ROWS):
+    def __init__(self, raw: DataFrame, lookups: dict[str, DataFrame], source_tag: str = DEFAULT_SOURCE_TAG):
         self.staging = standardize_v1(raw)
         self._lookups = lookups
         self._source_tag = source_tag
-        self._max_broadcast_rows = max_broadcast_rows
 
     @cached_property
     def report(self) -> DataFrame:
-        return E.enrich(self.staging, self._lookups, E.V1_LOOKUPS, self._source_tag, self._max_broadcast_rows)
+        return E.enrich(self.staging, self._lookups, E.V1_LOOKUPS, self._source_tag)
 
 
 @dataclass(frozen=True)
@@ -73,15 +69,14 @@ class RunCounts:
 
 
 def build_v2(raw: DataFrame, supplement: DataFrame, lookups: dict[str, DataFrame],
-             source_tag: str = DEFAULT_SOURCE_TAG, max_broadcast_rows: int = E.MAX_BROADCAST_ROWS) -> V2Plan:
+             source_tag: str = DEFAULT_SOURCE_TAG) -> V2Plan:
     """Declare every v2 output over the given inputs (nothing runs)."""
-    return V2Plan(raw, supplement, lookups, source_tag, max_broadcast_rows)
+    return V2Plan(raw, supplement, lookups, source_tag)
 
 
-def build_v1(raw: DataFrame, lookups: dict[str, DataFrame], source_tag: str = DEFAULT_SOURCE_TAG,
-             max_broadcast_rows: int = E.MAX_BROADCAST_ROWS) -> V1Plan:
+def build_v1(raw: DataFrame, lookups: dict[str, DataFrame], source_tag: str = DEFAULT_SOURCE_TAG) -> V1Plan:
     """Declare the v1 outputs: all rows, enriched without filtering."""
-    return V1Plan(raw, lookups, source_tag, max_broadcast_rows)
+    return V1Plan(raw, lookups, source_tag)
 
 
 @dataclass(frozen=True)

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from loanbook.functions import columns as C
 from loanbook.operators import snapshots as SN
 from loanbook.sources.readers import TableFolder
+from loanbook.sources.workspace import shared_root
 
 # Statuses that end an account: settled (2), closed (10, 97, 98) and written off (99).
 CLOSING_STATUSES = (2, 10, 97, 98, 99)
@@ -34,14 +35,26 @@ ACTIVE_STATUSES = (1, 9)
 # Month ends ahead within which a closure counts as positive.
 HORIZON_MONTHS = 3
 
+# Codes that get a feature each; any other code has none of them set.
+ACCOUNT_TYPES = (10, 20, 30, 40)
+FINANCE_TYPES = (0, 1, 2)
+
+# Dates from this year on stand for a missing date.
+NO_DATE_YEAR = 9999
+
 FEATURES = (
     "capital", "balance_due", "interest", "arrears_flag", "age_months", "months_to_expiry",
-    "instalment", "arrears_amount", "days_past_due", "has_supplement", "account_type", "finance_type",
+    "open_date_known", "expiry_known", "instalment", "has_supplement",
+    *(f"account_type_{code}" for code in ACCOUNT_TYPES), *(f"finance_type_{code}" for code in FINANCE_TYPES),
 )
 
 
 def account_snapshots(raw: DataFrame, supplement: DataFrame) -> DataFrame:
-    """One row per account and month end with features and the closure label."""
+    """One row per account and month end with features and the closure label.
+
+    Of the supplement only the instalment is used: it is delivered as of today,
+    so arrears and days past due would tell the model what happened later.
+    """
     latest = SN.latest_version_rows(raw)
     day = F.to_date(F.col("enceladus_info_date").try_cast("timestamp"))
     opened = F.to_date(F.col("efdcd121").try_cast("timestamp"))
@@ -50,15 +63,13 @@ def account_snapshots(raw: DataFrame, supplement: DataFrame) -> DataFrame:
         F.max("capod121").cast("double").alias("capital"),
         F.max("baldd121").cast("double").alias("balance_due"),
         F.max("intod121").cast("double").alias("interest"),
-        F.max(opened).alias("open_date"),
-        F.max(F.to_date("dtlid121")).alias("expiry_date"),
-        F.max("actpd121").cast("double").alias("account_type"),
-        F.max("fintd121").cast("double").alias("finance_type"),
+        F.max(F.when(F.year(opened) < NO_DATE_YEAR, opened)).alias("open_date"),
+        F.max(F.when(F.year("dtlid121") < NO_DATE_YEAR, F.to_date("dtlid121"))).alias("expiry_date"),
+        F.max("actpd121").alias("account_type"),
+        F.max("fintd121").alias("finance_type"),
     )
     supp = supplement.groupBy(F.col("DM9_ACCOUNT_NUMBER").alias("__key")).agg(
         F.max("DM9_INSTALMENT_AMOUNT").cast("double").alias("instalment"),
-        F.max("DM9_ARREARS_AMOUNT").cast("double").alias("arrears_amount"),
-        F.max("DM9_DAYS_PAST_DUE").cast("double").alias("days_past_due"),
     )
     keyed = per_date.withColumn("__key", C.fixed_width_number(F.col("acnod121"), C.V2_ACCOUNT_NUMBER_WIDTH))
     joined = keyed.join(supp, "__key", "left")
@@ -78,15 +89,13 @@ def account_snapshots(raw: DataFrame, supplement: DataFrame) -> DataFrame:
         F.coalesce("interest", F.lit(0.0)).alias("interest"),
         (F.col("status") == 9).cast("double").alias("arrears_flag"),
         F.coalesce(F.months_between("info_date", "open_date"), F.lit(0.0)).alias("age_months"),
-        F.coalesce(F.least(F.months_between("expiry_date", "info_date"), F.lit(600.0)), F.lit(0.0)).alias(
-            "months_to_expiry"
-        ),
+        F.coalesce(F.months_between("expiry_date", "info_date"), F.lit(0.0)).alias("months_to_expiry"),
+        F.col("open_date").isNotNull().cast("double").alias("open_date_known"),
+        F.col("expiry_date").isNotNull().cast("double").alias("expiry_known"),
         F.coalesce("instalment", F.lit(0.0)).alias("instalment"),
-        F.coalesce("arrears_amount", F.lit(0.0)).alias("arrears_amount"),
-        F.coalesce("days_past_due", F.lit(0.0)).alias("days_past_due"),
         F.col("instalment").isNotNull().cast("double").alias("has_supplement"),
-        F.coalesce("account_type", F.lit(0.0)).alias("account_type"),
-        F.coalesce("finance_type", F.lit(0.0)).alias("finance_type"),
+        *[F.coalesce((F.col("account_type") == code).cast("double"), F.lit(0.0)).alias(f"account_type_{code}") for code in ACCOUNT_TYPES],
+        *[F.coalesce((F.col("finance_type") == code).cast("double"), F.lit(0.0)).alias(f"finance_type_{code}") for code in FINANCE_TYPES],
     )
 
 
@@ -128,7 +137,8 @@ def closure_probability(model: PipelineModel) -> Column:
 
 def closure_propensity(raw: DataFrame, supplement: DataFrame) -> DataFrame:
     """Scores for the active accounts of the latest snapshot date."""
-    snapshots = account_snapshots(raw, supplement)
+    shared_root(raw.sparkSession)
+    snapshots = account_snapshots(raw, supplement).checkpoint()  # read by the fit and the scoring
     last_date = last_snapshot_date(snapshots)
     model = _pipeline().fit(labelled_history(snapshots, last_date))
     current = snapshots.filter((F.col("info_date") == F.lit(last_date)) & F.col("status").isin(*ACTIVE_STATUSES))

@@ -308,7 +308,6 @@ def with_match_flag(df: DataFrame, lookup: DataFrame, spec: E.LookupJoin, flag:
     right, _ = E.prepared_lookup(lookup, spec)
     key_names = [f"__k{i}" for i in range(len(spec.keys))]
     right = right.select(*key_names).dropna().distinct().withColumn(flag, F.lit(True))
-    right = E.bounded_broadcast(right)
     cond = None
     for i, k in enumerate(spec.keys):
         eq = df[k.left_column] == right[f"__k{i}"]
@@ -318,8 +317,13 @@ def with_match_flag(df: DataFrame, lookup: DataFrame, spec: E.LookupJoin, flag:
 
 
 def _misses(rows: DataFrame, lookups: dict[str, DataFrame], specs) -> DataFrame:
-    """(lookup_table, key_value) of every row that misses each of ``specs``."""
-    flagged = rows
+    """(lookup_table, key_value, rows) of the keys that miss each of ``specs``.
+
+    Rows are counted per combination of keys first, so only the few distinct
+    combinations go through the joins.
+    """
+    keys = dict.fromkeys(k.left_column for spec in specs for k in spec.keys)
+    flagged = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("__rows"))
     for i, spec in enumerate(specs):
         flagged = with_match_flag(flagged, lookups[spec.name], spec, f"__hit{i}")
     entries = []
@@ -327,12 +331,12 @@ def _misses(rows: DataFrame, lookups: dict[str, DataFrame], specs) -> DataFrame:
         text = [F.coalesce(F.col(k.left_column).cast(StringType()), F.lit("")) for k in spec.keys]
         entries.append(F.when(~F.col(f"__hit{i}"), F.struct(F.lit(spec.name).alias("lookup_table"),
                                                             F.concat_ws("|", *text).alias("key_value"))))
-    exploded = flagged.select(F.explode(F.array(*entries)).alias("__m")).filter(F.col("__m").isNotNull())
-    return exploded.select("__m.lookup_table", "__m.key_value")
+    exploded = flagged.select(F.explode(F.array(*entries)).alias("__m"), "__rows").filter(F.col("__m").isNotNull())
+    return exploded.select("__m.lookup_table", "__m.key_value", "__rows")
 
 
 def _count_misses(misses: DataFrame) -> DataFrame:
-    return misses.groupBy("lookup_table", "key_value").agg(F.count(F.lit(1)).cast("bigint").alias("row_count"))
+    return misses.groupBy("lookup_table", "key_value").agg(F.sum("__rows").cast("bigint").alias("row_count"))
 
 
 def lookup_misses_v2(spark: SparkSession, folder: str) -> DataFrame:

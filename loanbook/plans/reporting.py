@@ -54,13 +54,17 @@ def run_v2_into(spark: SparkSession, folder: str, root: str) -> tuple[jobs.V2Out
 
 
 def staging_v2(spark: SparkSession, folder: str) -> DataFrame:
-    """Every raw row as the 19-column v2 staging record."""
-    return v2_plan(spark, folder).staging
+    """Every raw row as the 19-column v2 staging record, also written as headered CSV."""
+    staging = v2_plan(spark, folder).staging
+    sinks.write_csv(staging, os.path.join(new_work_dir(spark, "staging-v2"), "staging"))
+    return staging
 
 
 def exceptions_v2(spark: SparkSession, folder: str) -> DataFrame:
-    """Staged rows with an excluded status and the sentinel open date."""
-    return v2_plan(spark, folder).exceptions
+    """Staged rows with an excluded status and the sentinel open date, also written as headered CSV."""
+    exceptions = v2_plan(spark, folder).exceptions
+    sinks.write_csv(exceptions, os.path.join(new_work_dir(spark, "exceptions-v2"), "exceptions"))
+    return exceptions
 
 
 def clean_accounts_v2(spark: SparkSession, folder: str) -> DataFrame:
@@ -153,7 +157,7 @@ def read_staging_v2(spark: SparkSession, folder: str) -> DataFrame:
     """Write v2 staging, then read the written folder back as text."""
     root = new_work_dir(spark, "staging-v2")
     path = os.path.join(root, "staging")
-    sinks.write_csv(staging_v2(spark, folder), path)
+    sinks.write_csv(v2_plan(spark, folder).staging, path)
     return read_text_table(spark, path)
 
 

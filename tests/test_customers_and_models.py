@@ -33,6 +33,22 @@ def test_spellings_of_one_customer_form_one_entity(spark):
     assert len(out) == 6
 
 
+def test_whole_names_count_and_missing_names_stay_apart(spark):
+    # Customer codes below are made up for the test.
+    names = ["VAN DER MERWE", "van der  merwe", "VAN WYK", "VAN DER WALT", "", "  ", "NOT SPECIFIED", "Not specified"]
+    raw = spark.createDataFrame([(i, n, "1") for i, n in enumerate(names)], "acnod121 bigint, clcad121 string, clcnd121 string")
+    keys = {r.clcad121: r.entity_key for r in customers.resolve_customers(raw).collect()}
+    assert keys["VAN DER MERWE"] == keys["van der  merwe"]
+    assert len(set(keys.values())) == len(names) - 1
+
+
+def test_missing_dates_are_features_of_their_own(spark):
+    folder = data_dir("sf0.001")
+    t = TableFolder(folder)
+    ages = models.account_snapshots(t.raw_accounts(spark), t.supplement(spark)).agg(F.min("age_months"), F.max("months_to_expiry"), F.min("open_date_known")).first()
+    assert ages[0] > -1000 and ages[1] < 10000 and ages[2] == 0
+
+
 def test_accent_table_pairs_up():
     assert len(customers.ACCENTED) == len(customers.UNACCENTED)
 

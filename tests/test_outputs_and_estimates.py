@@ -171,16 +171,9 @@ def test_status_transitions_add_up_to_accounts_on_both_dates(spark, sf001):
     assert dict(got) == want
 
 
-def test_small_scans_are_spread_and_large_ones_left_alone(spark, sf001):
-    from loanbook.sources.readers import read_raw_accounts, spread_small_scan
-
-    cores = spark.sparkContext.defaultParallelism
-    path = os.path.join(sf001, "raw_accounts.parquet")
-    assert read_raw_accounts(spark, path).rdd.getNumPartitions() == cores
-    kept = read_raw_accounts(spark, path, spread=False)
-    assert plan_text(kept).count("Exchange") == 0
-    wide = spark.range(0, 1000, 1, cores * 2)
-    assert spread_small_scan(wide) is wide
+def test_history_reads_only_the_columns_it_needs(spark, sf001):
+    scan = [line for line in plan_text(history.account_status_history(spark, sf001)).splitlines() if "ReadSchema" in line]
+    assert scan and not any("rmkd121" in line for line in scan)
 
 
 def test_outputs_that_would_erase_another_folder_are_refused(spark, sf001):

@@ -209,11 +209,14 @@ def test_exception_and_clean_rows_never_overlap_on_real_data(spark, sf01):
     assert sum(r["count"] for r in cases) == staged.count()
 
 
-def test_code_table_size_check_reads_a_bounded_prefix(spark):
-    big = spark.range(50)
-    small = spark.range(3)
-    assert E.broadcastable([big, small], max_rows=10) == [False, True]
-    assert E.broadcastable([small], max_rows=0) == [False]
+def test_only_full_iso_dates_are_dates(spark):
+    from pyspark.sql.types import StringType
+
+    from loanbook.functions.columns import calendar_date
+
+    texts = ["2019-02-03", " 2019-02-03T10:00:00", "2019-02-03 23:59:59", "12:30", "201902", "2019", "2019-02", "2019-02-30", "20190203", ""]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(calendar_date(F.col("t"), StringType()).cast("string")).collect()
+    assert [r[0] for r in rows] == ["2019-02-03"] * 3 + [None] * 7
 
 
 def test_unique_lookup_keys_keep_the_row_count(spark, sf01):
