@@ -127,6 +127,9 @@ class Encoder:
         return found
 
     def join_tokens(self, left: list[int], right: list[int]) -> list[int]:
+        # Both halves are final, so if the tokens at their boundary stay, all others do.
+        if self.are_neighbours(left[-1], right[0]):
+            return left + right
         a = b = 1
         while True:
             window = self.encode_window(b"".join([self.bytes_of[t] for t in left[len(left) - a :] + right[:b]]))
@@ -214,7 +217,8 @@ def encode(text: Column, ranks: dict[bytes, int], pattern: str = PATTERN) -> Col
             offsets.append(len(ids))
         return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(ids, np.int32) if ids else [], pa.int32()))
 
-    return tokens(text)
+    # Spark would otherwise put the encoder into every expression that reads the tokens, and encode once for each.
+    return tokens.asNondeterministic()(text)
 
 
 def decode(tokens: Column, ranks: dict[bytes, int]) -> Column:
@@ -223,7 +227,8 @@ def decode(tokens: Column, ranks: dict[bytes, int]) -> Column:
 
     @F.arrow_udf("binary")
     def data(rows: pa.Array) -> pa.Array:
-        ids, ends = rows.flatten().to_numpy().tolist(), np.cumsum(pc.fill_null(pc.list_value_length(rows), 0).to_numpy()).tolist()
-        return pa.array([decode_ids(ids[a:b], bytes_of) for a, b in zip([0, *ends], ends)], pa.binary())
+        # Python numbers take ten times the room of the array, so only one row at a time becomes a list.
+        ids, ends = rows.flatten().to_numpy(), np.cumsum(pc.fill_null(pc.list_value_length(rows), 0).to_numpy()).tolist()
+        return pa.array([decode_ids(ids[a:b].tolist(), bytes_of) for a, b in zip([0, *ends], ends)], pa.binary())
 
     return data(tokens)
