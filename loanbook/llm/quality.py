@@ -20,10 +20,12 @@ from pyspark.sql import functions as F
 SPACES = " \t\n\x0b\x0c\r"
 SYMBOLS = "#*$%&|<>"
 WINDOW = 8
-# Up to so many bytes: lowest and highest ratio of acceptable text.
-BANDS = ((256, 0.50, 1.40), (1024, 0.45, 0.95), (4096, 0.43, 0.85), (16384, 0.39, 0.80), (None, 0.36, 0.75))
+# Up to so many bytes: lowest and highest ratio of acceptable text.  The highest lie between prose and base64 text of
+# each length; below 128 bytes the two compress alike.
+BANDS = ((128, 0.50, 1.40), (192, 0.50, 0.96), (256, 0.50, 0.89), (384, 0.45, 0.83), (512, 0.45, 0.79), (1024, 0.45, 0.75),
+         (2048, 0.43, 0.68), (4096, 0.43, 0.60), (16384, 0.39, 0.58), (None, 0.36, 0.55))
 CHUNK = 4096
-CHUNK_BAND = (0.36, 0.85)
+CHUNK_BAND = (0.36, 0.59)
 # Share of a document's full chunks that may lie outside the band.
 BAD_CHUNKS = 0.2
 LEVEL = 3

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import base64
 import math
 import random
+import string
 from collections import Counter
 
 import pytest
@@ -144,3 +146,19 @@ def test_quality_counts_and_bands():
     assert quality.measure(None, pack) == (0, 0, 0, 0, 0, False)
     assert not quality.within_bands((repeated * 50).encode(), pack)
     assert not quality.within_bands(random.Random(1).randbytes(5000), pack)
+
+
+def test_encoded_text_is_outside_the_bands():
+    # Encoded lines and random letters are made up for the test.
+    draw, pack = random.Random(3), zstandard.ZstdCompressor(level=quality.LEVEL)
+    lines = lambda text: "\n".join(text[i : i + 76] for i in range(0, len(text), 76))
+    for size in (192, 256, 384, 512, 1024, 2048, 4096, 10_000, 16_384, 60_000):
+        encoded = lines(base64.b64encode(draw.randbytes(size)).decode())[:size]
+        assert not quality.within_bands(encoded.encode(), pack), size
+        if size > 192:
+            assert not quality.within_bands(lines("".join(draw.choices(string.ascii_letters, k=size)))[:size].encode(), pack), size
+    words = ["".join(draw.choices("etaoinshrdlu", k=draw.randint(2, 8))) for _ in range(800)]
+    prose = " ".join(draw.choices(words, k=8000))[: 6 * quality.CHUNK]
+    assert quality.within_bands(prose.encode(), pack)
+    hidden = prose[: 4 * quality.CHUNK] + lines(base64.b64encode(draw.randbytes(2 * quality.CHUNK)).decode())[: 2 * quality.CHUNK]
+    assert not quality.within_bands(hidden.encode(), pack)
