@@ -1,15 +1,14 @@
 """Language-model scores by stupid backoff, with counts over the whole corpus.
 
 The model has no fitted parameters: a word scores the relative frequency of
-its bigram, or ALPHA times that of the word itself where the bigram is new.
-Each document is scored by what all other documents contain, so its own
-counts are taken off first.
-
-Documents are dealt into blocks by the hash of their id.  Every block sends
-its distinct n-grams with their counts to tables that are partitioned by
-n-gram hash, each table adds them up and sends the totals back, and the block
-joins them to its words and sums per document.  A frequent n-gram costs one
-entry per block, however often it occurs.
+the longest n-gram, up to ORDER words, that ends with it and occurs in another
+document, times ALPHA for every word by which that n-gram is shorter.  Each
+document is scored by what all other documents contain, so its own counts are
+taken off first.
+
+Every document gives one row per distinct n-gram.  These are counted over the
+corpus, the counts are joined back by n-gram, and each document gathers its
+own.  N-grams that many documents share are salted for the join.
 """
 
 from __future__ import annotations
@@ -20,98 +19,101 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanbook.llm.decontamination import ODD, word_hashes
+from loanbook.sources.workspace import new_work_dir
 
 ALPHA = 0.4
-DOCS_PER_BLOCK = 1024
-DOCS_PER_TABLE = 4096
-START, TOTAL = np.uint64(1), np.uint64(2)
-
-
-def ngrams(texts: list[str | None]):
-    """Words per text, and for each word its hash, the hash of the word before it and that of both."""
-    words = [word_hashes(t) for t in texts]
-    lengths = np.array([len(w) for w in words], np.int64)
-    word = np.concatenate([np.zeros(0, np.uint64), *words])
-    before = np.concatenate((np.full(min(1, len(word)), START), word[:-1]))
-    first = (np.cumsum(lengths) - lengths)[lengths > 0]
-    before[first] = START
-    pair = (before * ODD ^ word) * np.uint64(0xD6E8FEB86659FD93)
-    return lengths, word, before, pair ^ (pair >> np.uint64(32))
-
-
-def counted(lengths, word, pair):
-    """Distinct n-grams of a block and their counts; START counts texts and TOTAL counts words."""
-    keys, counts = np.unique(np.concatenate((word, pair)), return_counts=True)
-    return np.concatenate(([START, TOTAL], keys)), np.concatenate(([(lengths > 0).sum(), lengths.sum()], counts))
-
-
-def table_of(keys: np.ndarray, tables: int) -> np.ndarray:
-    """Tables hold consecutive ranges of hashes, so that sorted keys are already in the order of the tables."""
-    return (keys >> np.uint64(32)) * np.uint64(tables) >> np.uint64(32)
-
-
-def packed(keys: np.ndarray) -> bytes:
-    """Sorted keys byte by byte: their leading bytes hardly change and compress to almost nothing."""
-    return np.ascontiguousarray(keys.view(np.uint8).reshape(-1, 8).T).tobytes()
-
-
-def unpacked(data: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(np.uint64).reshape(-1)
-
-
-def own_counts(keys: np.ndarray, text: np.ndarray) -> np.ndarray:
-    """How often each key occurs in its own text."""
-    order = np.lexsort((keys, text))
-    changes = (np.diff(keys[order]) != 0) | (np.diff(text[order]) != 0)
-    starts = np.flatnonzero(np.concatenate(([True], changes))) if len(keys) else np.zeros(0, np.int64)
-    sizes = np.diff(np.concatenate((starts, [len(keys)])))
-    own = np.empty(len(keys), np.int64)
-    own[order] = np.repeat(sizes, sizes)
-    return own
-
-
-def ngram_scores(docs: DataFrame, docs_per_block: int = DOCS_PER_BLOCK, docs_per_table: int = DOCS_PER_TABLE) -> DataFrame:
+ORDER = 3
+# Keys that count texts and words; START + k also stands before the first word of n-grams of k words.
+TOTAL, START = np.uint64(1), np.uint64(2)
+# An n-gram is salted if more than one in HOT_SHARE documents has it; so their number does not grow with the corpus.
+HOT_SHARE = 64
+SALTS = 64
+TEXTS_PER_BATCH = 256
+
+
+def ngrams(words: np.ndarray) -> list[np.ndarray]:
+    """For 1 to ORDER words, the hash of the n-gram that ends at each word."""
+    levels = [words]
+    for k in range(2, ORDER + 1):
+        before = np.concatenate(([START + np.uint64(k)], levels[-1][:-1]))
+        mixed = (before * ODD ^ words) * np.uint64(0xD6E8FEB86659FD93)
+        levels.append(mixed ^ (mixed >> np.uint64(32)))
+    return levels
+
+
+def counted(text: str | None) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct n-grams of a text and their counts, with START counted once and TOTAL once per word."""
+    words = word_hashes(text)
+    if len(words) == 0:
+        return words, np.zeros(0, np.int64)
+    keys, counts = np.unique(np.concatenate(ngrams(words)), return_counts=True)
+    return np.concatenate(([START, TOTAL], keys)), np.concatenate(([1, len(words)], counts))
+
+
+def ngram_rows(docs: DataFrame) -> DataFrame:
+    """Columns row, ngram and own: how often each distinct n-gram occurs in the text of each row."""
+
+    def count(batches):
+        for batch in batches:
+            for at in range(0, len(batch), TEXTS_PER_BATCH):
+                part = batch.iloc[at : at + TEXTS_PER_BATCH]
+                keys, counts = zip(*map(counted, part["text"]))
+                yield pd.DataFrame({"row": np.repeat(part["row"].to_numpy(), [len(k) for k in keys]),
+                                    "ngram": np.concatenate(keys).view(np.int64), "own": np.concatenate(counts)})
+
+    return docs.select("row", "text").mapInPandas(count, "row long, ngram long, own long")
+
+
+def mean_log_score(words: np.ndarray, keys: np.ndarray, counts: np.ndarray) -> float:
+    """Mean log10 of the word scores, given how often other documents have the n-grams that they share."""
+    order = np.argsort(keys)
+    keys, counts = np.append(keys[order], np.uint64(0)), np.append(counts[order], 0)
+
+    def others(wanted):
+        place = np.searchsorted(keys[:-1], wanted)
+        return np.where(keys[place] == wanted, counts[place], 0)
+
+    levels = ngrams(words)
+    found = others(levels[0])
+    # A word that no other document has counts as half a word.
+    value = ALPHA ** (ORDER - 1) * np.maximum(found, 0.5) / max(int(others(TOTAL)), 1)
+    for k, level in enumerate(levels[1:], 2):
+        context = np.concatenate(([others(START)], found[:-1]))
+        found = others(level)
+        value = np.where(found > 0, ALPHA ** (ORDER - k) * found / np.maximum(context, 1), value)
+    return float(np.log10(value).mean())
+
+
+def ngram_scores(docs: DataFrame) -> DataFrame:
     """One row per row of ``docs`` (doc_id, text): doc_id, n_words and score, the mean log10 of the word scores.
 
     Texts without words (null, empty, punctuation only) have score null.
     """
-    n = docs.count()
-    blocks, tables = n // docs_per_block + 1, n // docs_per_table + 1
-    dealt = docs.select(F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).alias("block"), "doc_id", "text")
-
-    def send(pdf: pd.DataFrame) -> pd.DataFrame:
-        lengths, word, _, pair = ngrams(list(pdf["text"]))
-        keys, counts = counted(lengths, word, pair)
-        cuts = np.searchsorted(table_of(keys, tables), np.arange(tables + 1, dtype=np.uint64))
-        parts = [slice(a, b) for a, b in zip(cuts, cuts[1:])]
-        return pd.DataFrame({"table": np.arange(tables), "block": pdf["block"].iloc[0], "keys": [packed(keys[p]) for p in parts],
-                             "counts": [counts[p].astype(np.uint32).tobytes() for p in parts]})
-
-    def add_up(pdf: pd.DataFrame) -> pd.DataFrame:
-        keys = np.concatenate([unpacked(k) for k in pdf["keys"]])
-        counts = np.concatenate([np.frombuffer(c, np.uint32) for c in pdf["counts"]])
-        _, place = np.unique(keys, return_inverse=True)
-        totals = np.bincount(place, counts)[place].astype(np.uint64)
-        cuts = np.cumsum([len(k) // 8 for k in pdf["keys"]])[:-1]
-        return pd.DataFrame({"block": pdf["block"], "table": pdf["table"], "totals": [packed(t) for t in np.split(totals, cuts)]})
-
-    def score(pdf: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
-        lengths, word, before, pair = ngrams(list(pdf["text"]))
-        keys, _ = counted(lengths, word, pair)
-        totals = np.concatenate([unpacked(t) for t in answers.sort_values("table")["totals"]]).astype(np.int64)
-        count = lambda wanted: totals[2:][np.searchsorted(keys[2:], wanted)]
-        text = np.repeat(np.arange(len(lengths)), lengths)
-        own = own_counts(word, text)
-        alone, both = count(word) - own, count(pair) - own_counts(pair, text)
-        first = before == START
-        context = np.where(first, totals[0] - 1, np.concatenate((alone[:1], alone[:-1])))
-        rest = np.maximum(totals[1] - lengths[text], 1)
-        # A word that no other document has counts as half a word.
-        value = np.where(both > 0, both / np.maximum(context, 1), ALPHA * np.maximum(alone, 0.5) / rest)
-        sums = np.bincount(text, np.log10(value), len(lengths))
-        return pd.DataFrame({"doc_id": pdf["doc_id"], "n_words": lengths, "score": np.where(lengths > 0, sums / np.maximum(lengths, 1), np.nan)})
-
-    sent = dealt.groupBy("block").applyInPandas(send, "table long, block long, keys binary, counts binary")
-    answers = sent.groupBy("table").applyInPandas(add_up, "block long, table long, totals binary")
-    scored = dealt.groupBy("block").cogroup(answers.groupBy("block")).applyInPandas(score, "doc_id long, n_words long, score double")
-    return scored.withColumn("score", F.nanvl("score", F.lit(None).cast("double")))
+    spark = docs.sparkSession
+    folder = new_work_dir(spark, "ngram-scores")
+    # Ids may be null or repeated; row numbers hold still once they are written.
+    docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text").write.parquet(f"{folder}/docs")
+    docs = spark.read.parquet(f"{folder}/docs")
+    rows = ngram_rows(docs)
+    # What a single document has is left out when that document is scored.
+    rows.groupBy("ngram").agg(F.sum("own").alias("total"), F.count("*").alias("n_docs")).where("n_docs > 1").write.parquet(f"{folder}/counts")
+    counts = spark.read.parquet(f"{folder}/counts")
+
+    hot = F.col("n_docs") > docs.count() // HOT_SHARE
+    salts = F.when(hot, F.sequence(F.lit(0), F.lit(SALTS - 1))).otherwise(F.array(F.lit(0)))
+    salted = rows.join(F.broadcast(counts.where(hot).select("ngram", F.lit(True).alias("hot"))), "ngram", "left").select(
+        "row", "ngram", "own", F.when(F.col("hot"), F.pmod("row", F.lit(SALTS)).cast("int")).otherwise(0).alias("salt"))
+    shared = salted.join(counts.select("ngram", "total", F.explode(salts).alias("salt")), ["ngram", "salt"])
+    known = shared.groupBy("row").agg(F.collect_list(F.struct("ngram", (F.col("total") - F.col("own")).alias("others"))).alias("known"))
+
+    @F.pandas_udf("n_words long, score double")
+    def score(texts: pd.Series, keys: pd.Series, counts: pd.Series) -> pd.DataFrame:
+        found = []
+        for text, k, c in zip(texts, keys, counts):
+            words = word_hashes(text)
+            k, c = (np.zeros(0, np.int64),) * 2 if k is None else (k, c)
+            found.append((len(words), mean_log_score(words, k.view(np.uint64), c) if len(words) else None))
+        return pd.DataFrame(found, columns=["n_words", "score"])
+
+    scored = docs.join(known, "row", "left").select("doc_id", score("text", "known.ngram", "known.others").alias("s"))
+    return scored.select("doc_id", "s.n_words", F.nanvl("s.score", F.lit(None).cast("double")).alias("score"))

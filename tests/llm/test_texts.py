@@ -82,16 +82,21 @@ def test_texts_without_letters_have_no_language():
 
 
 def test_scores_equal_counted_backoff(spark):
-    texts = ["a b a b c", "a b c", "", None, "!!", "z", "a b a b c"]
-    rows = {r.doc_id: r for r in ngram_scores.ngram_scores(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), 2, 3).collect()}
+    texts = ["a b a b c", "a b c", "", None, "!!", "z", "a b a b c", "b b c a", "c b c b"]
+    docs = spark.createDataFrame([(None if i == 7 else i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    rows = {7 if r.doc_id is None else r.doc_id: r for r in ngram_scores.ngram_scores(docs).collect()}
     words = [[] if not t or t == "!!" else t.split() for t in texts]
-    single, pairs = Counter(w for t in words for w in t), Counter(p for t in words for p in zip(["", *t], t))
+    grams = lambda t: Counter(tuple(["", "", *t][i + 3 - k : i + 3]) for i in range(len(t)) for k in (1, 2, 3))
+    assert len(rows) == len(texts)
     for i, t in enumerate(words):
+        others = sum((grams(o) for j, o in enumerate(words) if j != i), Counter())
+        others[()] = sum(len(o) for j, o in enumerate(words) if j != i)
+        others["",] = others["", ""] = sum(bool(o) for j, o in enumerate(words) if j != i)
         total = 0.0
-        for before, word in zip(["", *t], t):
-            both = pairs[before, word] - Counter(zip(["", *t], t))[before, word]
-            context = single[before] - t.count(before) if before else sum(map(bool, words)) - 1
-            total += math.log10(both / context if both else 0.4 * max(single[word] - t.count(word), 0.5) / (sum(map(len, words)) - len(t)))
+        for at in range(len(t)):
+            gram = tuple(["", "", *t][at : at + 3])
+            scores = [0.4**cut * others[gram[cut:]] / others[gram[cut:-1]] for cut in range(3) if others[gram[cut:]]]
+            total += math.log10(scores[0] if scores else 0.4**2 * 0.5 / others[()])
         assert rows[i].n_words == len(t)
         assert rows[i].score is None if not t else rows[i].score == pytest.approx(total / len(t))
 
