@@ -24,6 +24,8 @@ from loanbook.sources.workspace import new_work_dir
 MASKS = ((0, 1, 3, 5, 6), (0, 4, 6, 7, 8))
 WINDOW = 13
 SIMILARITY = 0.8
+# Items of fewer words are shorter than a mask; all their words together make one seed.
+SPAN = min(mask[-1] for mask in MASKS) + 1
 # Bits of the filter; its size (8 MB) does not depend on the benchmark.
 FILTER_BITS = 26
 ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -56,13 +58,13 @@ def word_hashes(text: str | None) -> np.ndarray:
     return (words ^ (words >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
 
 
-def seed_hashes(words: np.ndarray):
+def seed_hashes(words: np.ndarray, masks: tuple = MASKS):
     """For every mask, the hashes of the masked words at each position."""
-    for number, mask in enumerate(MASKS):
+    for mask in masks:
         n = len(words) - mask[-1]
         if n <= 0:
             continue
-        mixed = np.full(n, np.uint64(number + 1), np.uint64)
+        mixed = np.full(n, np.uint64(sum(1 << position for position in mask)), np.uint64)
         for position in mask:
             mixed = (mixed ^ words[position : position + n]) * ODD
             mixed ^= mixed >> np.uint64(32)
@@ -82,17 +84,24 @@ def best_overlap(a: np.ndarray, b: np.ndarray) -> int:
     return int((places + 1 - first).max())
 
 
+def item_masks(n: int) -> tuple:
+    """The masks for an item of n words."""
+    return MASKS if n >= SPAN else (tuple(range(n)),) if n else ()
+
+
 def benchmark_seeds(benchmark: DataFrame) -> DataFrame:
-    """Columns hash, item_id, at: every seed of every item and its place in the item."""
+    """Columns hash, item_id, at, n_words: every seed of every item, its place in the item and the item's length."""
 
     def seeds(batches):
         for batch in batches:
-            found = [pd.DataFrame({"hash": hashes.view(np.int64), "item_id": item, "at": np.arange(len(hashes), dtype=np.int32)})
-                     for item, text in zip(batch["item_id"], batch["text"]) for hashes in seed_hashes(word_hashes(text))]
+            items = [(item, word_hashes(text)) for item, text in zip(batch["item_id"], batch["text"])]
+            found = [pd.DataFrame({"hash": hashes.view(np.int64), "item_id": item, "at": np.arange(len(hashes), dtype=np.int32), "n_words": len(words)})
+                     for item, words in items for hashes in seed_hashes(words, item_masks(len(words)))]
             if found:
                 yield pd.concat(found)
 
-    return benchmark.where("item_id IS NOT NULL AND text IS NOT NULL").select("item_id", "text").mapInPandas(seeds, "hash long, item_id long, at int")
+    return (benchmark.where("item_id IS NOT NULL AND text IS NOT NULL").select("item_id", "text")
+            .mapInPandas(seeds, "hash long, item_id long, at int, n_words int"))
 
 
 def filter_of(seeds: DataFrame) -> np.ndarray:
@@ -105,7 +114,7 @@ def filter_of(seeds: DataFrame) -> np.ndarray:
     return filled.reshape(-1)
 
 
-def suspicious_passages(docs: DataFrame, known: np.ndarray) -> DataFrame:
+def suspicious_passages(docs: DataFrame, known: np.ndarray, masks: tuple = MASKS) -> DataFrame:
     """Passages around seeds that pass the filter: doc_id, words (hashes), seeds and their places in the passage."""
     reach = 2 * WINDOW + max(mask[-1] for mask in MASKS)
 
@@ -115,7 +124,7 @@ def suspicious_passages(docs: DataFrame, known: np.ndarray) -> DataFrame:
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
                 words = word_hashes(text)
                 places, values = [], []
-                for hashes in seed_hashes(words):
+                for hashes in seed_hashes(words, masks):
                     bit = (hashes & np.uint64((1 << FILTER_BITS) - 1)).astype(np.int64)
                     hit = np.flatnonzero(known[bit >> 3] >> (bit & 7).astype(np.uint8) & 1)
                     places.append(hit)
@@ -139,14 +148,16 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Documents that contain benchmark passages: doc_id, n_items, item_id and n_words of the longest overlap.
 
     An overlap is a stretch of at least WINDOW words of which SIMILARITY are
-    equal at equal distance.  Ties go to the smallest item_id.  Items with
-    fewer than WINDOW words cannot be told from common phrases and are not
-    searched for; rows without text or id are never reported.
+    equal at equal distance; of an item with fewer words, the whole item with
+    every word equal.  Ties go to the smallest item_id.  Rows without text or
+    id are never reported.
     """
     spark = docs.sparkSession
     seeds = benchmark_seeds(benchmark)
     folder = new_work_dir(spark, "suspicious-passages")
-    suspicious_passages(docs, filter_of(seeds)).withColumn("passage", F.xxhash64("words")).write.parquet(folder)
+    short = [row["n_words"] for row in seeds.where(F.col("n_words") < SPAN).select("n_words").distinct().collect()]
+    masks = MASKS + tuple(mask for n in sorted(short) for mask in item_masks(n))
+    suspicious_passages(docs, filter_of(seeds), masks).withColumn("passage", F.xxhash64("words")).write.parquet(folder)
     passages = spark.read.parquet(folder)
     hits = passages.select("passage", F.explode(F.arrays_zip("hashes", "places")).alias("hit")).select("passage", F.col("hit.hashes").alias("hash"), F.col("hit.places").alias("place")).distinct()
     pairs = hits.join(seeds, "hash").select("passage", "item_id", (F.col("place") - F.col("at")).alias("shift")).distinct()
@@ -159,15 +170,19 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     def overlap(words: pd.Series, item: pd.Series, shift: pd.Series) -> pd.Series:
         found = []
         for a, b, by in zip(words, item, shift):
+            if len(b) < WINDOW:
+                found.append(len(b) if by >= 0 and np.array_equal(a[by : by + len(b)], b) else 0)
+                continue
             a, b = (a[by:], b) if by >= 0 else (a, b[-by:])
             n = min(len(a), len(b))
-            found.append(best_overlap(a[:n], b[:n]))
+            longest = best_overlap(a[:n], b[:n])
+            found.append(longest if longest >= WINDOW else 0)
         return pd.Series(found, dtype="int32")
 
     items = benchmark.where("text IS NOT NULL").select("item_id", hashed("text").alias("item"))
     texts = passages.select("passage", "words").dropDuplicates(["passage"])
     matches = (pairs.join(texts, "passage").join(items, "item_id").select("passage", "item_id", overlap("words", "item", "shift").alias("n_words"))
-               .where(F.col("n_words") >= WINDOW).groupBy("passage", "item_id").agg(F.max("n_words").alias("n_words")))
+               .where("n_words > 0").groupBy("passage", "item_id").agg(F.max("n_words").alias("n_words")))
     best = F.max(F.struct("n_words", (-F.col("item_id")).alias("item"))).alias("best")
     return (passages.select("doc_id", "passage").join(matches, "passage").groupBy("doc_id").agg(F.countDistinct("item_id").alias("n_items"), best)
             .select("doc_id", "n_items", (-F.col("best.item")).alias("item_id"), F.col("best.n_words").alias("n_words")))

@@ -91,3 +91,13 @@ def test_leaks_are_found_and_clean_rows_are_not(spark):
     assert rows == {1: (2, len(items[2].split())), 2: (3, rows[2][1])} and rows[2][1] >= decontamination.WINDOW
     nothing = spark.createDataFrame([], "item_id long, text string")
     assert decontamination.contaminated(spark.createDataFrame(docs, "doc_id long, text string"), nothing).count() == 0
+
+
+def test_short_items_are_found_whole_and_word_for_word(spark):
+    clean = texts(8, seed=9)
+    items = ["Who wrote it?", "what is the tallest hill of all", "name one river that runs through both of the towns", "Why", "!"]
+    docs = [clean[0] + " who wrote it " + clean[1], items[1], clean[2] + " " + items[2].upper(), "who wrote", clean[3] + " what is the tallest tree of all " + clean[4],
+            "runs through both of the towns " + clean[5], "x why who wrote it", "name one river that runs through both of the", clean[6]]
+    found = decontamination.contaminated(spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string"),
+                                         spark.createDataFrame(list(enumerate(items)), "item_id long, text string"))
+    assert {r.doc_id: (r.n_items, r.item_id, r.n_words) for r in found.collect()} == {0: (1, 0, 3), 1: (1, 1, 7), 2: (1, 2, 10), 6: (2, 0, 3)}
