@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 from loanbook.llm.subwords import SPACE, letters
 from loanbook.sources.workspace import new_work_dir
 
-# Positions that each mask looks at.  Within WINDOW words, at least one mask avoids any two exchanged words.
-MASKS = ((0, 1, 3, 5, 6), (0, 4, 6, 7, 8))
+# Positions that each mask looks at.  In any passage of WINDOW words or more of which SIMILARITY are equal, at least one
+# mask avoids the exchanged words: from 2 * WINDOW words on, one half of the passage is such a passage itself.
+MASKS = ((0, 1, 3, 5, 6), (0, 4, 6, 7, 8), (0, 1, 3, 6, 7))
 WINDOW = 13
 SIMILARITY = 0.8
 # Items of fewer words are shorter than a mask; all their words together make one seed.

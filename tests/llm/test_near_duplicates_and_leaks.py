@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import math
 import random
 
 import numpy as np
@@ -72,10 +73,12 @@ def test_bucket_links_connect_all_close_pairs_in_pieces(spark, monkeypatch):
     assert len(set(zip(groups, want.values()))) == len(set(groups)) == len(set(want.values()))
 
 
-def test_masks_find_any_two_exchanged_words():
-    span = decontamination.WINDOW
-    places = [{p + i for p in mask} for mask in decontamination.MASKS for i in range(span - mask[-1])]
-    assert all(any(not seen & {a, b} for seen in places) for a, b in itertools.combinations(range(span), 2))
+def test_masks_find_every_allowed_set_of_exchanged_words():
+    for span in range(decontamination.WINDOW, 2 * decontamination.WINDOW):
+        places = [sum(1 << p + i for p in mask) for mask in decontamination.MASKS for i in range(span - mask[-1])]
+        allowed = span - math.ceil(decontamination.SIMILARITY * span)
+        for exchanged in itertools.combinations([1 << i for i in range(span)], allowed):
+            assert any(not seen & sum(exchanged) for seen in places), (span, exchanged)
 
 
 def test_leaks_are_found_and_clean_rows_are_not(spark):
