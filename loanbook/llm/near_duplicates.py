@@ -192,6 +192,13 @@ def connected(links: DataFrame) -> DataFrame:
                  .distinct().checkpoint())
 
 
+def grouped(prints: DataFrame, radius: int) -> DataFrame:
+    """Distinct fingerprints of ``prints`` (doc_id, print): print, first_id (its smallest doc_id) and root, equal within a group."""
+    distinct = prints.groupBy("print").agg(F.min("doc_id").alias("first_id")).checkpoint()
+    roots = connected(close_links(distinct.select("print"), radius))
+    return distinct.join(roots, F.col("print") == F.col("node"), "left").select("print", "first_id", F.coalesce("root", "print").alias("root"))
+
+
 def near_duplicate_groups(docs: DataFrame, shingle: int = 3, radius: int = 3) -> DataFrame:
     """One row per row of ``docs`` (doc_id, text): doc_id, fingerprint (long) and component_id.
 
@@ -201,19 +208,22 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 3, radius: int = 3) ->
     """
     shared_root(docs.sparkSession)
     prints = docs.select("doc_id", simhash(F.col("text"), shingle).alias("print")).checkpoint()
-    distinct = prints.groupBy("print").agg(F.min("doc_id").alias("first_id")).checkpoint()
-    roots = connected(close_links(distinct.select("print"), radius))
-    named = distinct.join(roots, F.col("print") == F.col("node"), "left").select("print", "first_id", F.coalesce("root", "print").alias("root"))
+    named = grouped(prints, radius)
     groups = named.groupBy("root").agg(F.min("first_id").alias("component_id"))
     members = named.select("print", "root").join(groups, "root").select("print", "component_id")
     return prints.join(members, "print").select("doc_id", F.col("print").alias("fingerprint"), "component_id")
 
 
 def without_near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 3) -> DataFrame:
-    """The rows of ``docs`` with one document of each near-duplicate group left: the one with the smallest doc_id.
+    """One row of ``docs`` for each near-duplicate group: the one with the smallest doc_id.
 
-    Repeated rows of that document collapse as well.  Rows without an id stay unless their texts are equal.
+    Texts decide, not ids: a row without an id goes if its text has a near copy with one, and of two different texts
+    under one id both stay.
     """
-    groups = near_duplicate_groups(docs, shingle, radius)
-    copies = groups.where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns).dropDuplicates(["doc_id", "text"])
+    shared_root(docs.sparkSession)
+    rows = docs.select(F.struct(*docs.columns).alias("doc"), simhash(F.col("text"), shingle).alias("print"))
+    named = grouped(rows.select("doc.doc_id", "print").checkpoint(), radius)
+    first = F.min(F.struct(F.col("first_id").isNull().alias("unnamed"), "first_id", "print")).alias("first")
+    kept = named.groupBy("root").agg(first).select(F.col("first.first_id").alias("kept_id"), F.col("first.print").alias("kept_print"))
+    same = (F.col("print") == F.col("kept_print")) & F.col("doc.doc_id").eqNullSafe(F.col("kept_id"))
+    return rows.join(kept, same, "left_semi").dropDuplicates(["print"]).select("doc.*")

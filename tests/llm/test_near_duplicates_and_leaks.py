@@ -9,6 +9,7 @@ import random
 import numpy as np
 import xxhash
 
+import corpus_pipeline
 from loanbook.llm import decontamination, near_duplicates
 
 
@@ -104,3 +105,13 @@ def test_short_items_are_found_whole_and_word_for_word(spark):
     found = decontamination.contaminated(spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string"),
                                          spark.createDataFrame(list(enumerate(items)), "item_id long, text string"))
     assert {r.doc_id: (r.n_items, r.item_id, r.n_words) for r in found.collect()} == {0: (1, 0, 3), 1: (1, 1, 7), 2: (1, 2, 10), 6: (2, 0, 3)}
+
+
+def test_rows_with_null_or_repeated_ids_are_judged_by_their_texts(spark, tmp_path):
+    a, b, c, leaked = texts(4, seed=11)
+    docs = spark.createDataFrame([(1, a), (2, a), (2, b), (None, a), (None, c), (None, leaked), (3, leaked + " end")], "doc_id long, text string")
+    single = near_duplicates.without_near_duplicates(docs)
+    ids = {r.text: r.doc_id for r in single.collect()}
+    assert single.count() == 4 and ids == {a: 1, b: 2, c: None, leaked + " end": 3}
+    spark.createDataFrame([(1, leaked)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    assert sorted(r.text for r in corpus_pipeline.drop_contaminated(spark, docs, str(tmp_path)).distinct().collect() if r.doc_id is None) == sorted([a, c])
