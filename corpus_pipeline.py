@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 from loanbook.llm import byte_pairs, decontamination, language_id, near_duplicates, queries, toxicity
 from loanbook.sources.workspace import new_work_dir
 
+# With four languages learned, texts in others score little more than 1/4; held-out documents, mixed ones too, score more.
+LEAST_LANGUAGE_SCORE = 0.35
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents with a toxicity score below 0.5."""
@@ -21,9 +24,9 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents written in one of the languages that the model has learned; texts without a letter go."""
+    """Documents written in the languages that the model has learned; texts without a letter and in other languages go."""
     found = language_id.language(F.col("text"), queries.language_model(spark, folder))
-    return docs.where(found["lang"] != language_id.UNKNOWN)
+    return docs.where(found["score"] >= LEAST_LANGUAGE_SCORE)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -16,6 +16,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from loanbook.llm import archives, byte_pairs, chat, html_text, language_id, ngram_scores, quality, queries, toxicity
 
 PIECES = ["'", "re", "s", "ll", " ", "  ", "\n", "\t", "a", "the", "ing", "é", "ß", "12", "!", "...", "😀", "\u3000", "<|endoftext|>", "aaaa"]
@@ -81,6 +82,16 @@ def test_texts_without_letters_have_no_language():
     assert language_id.train([], []).predict(["text"])[0] == ["und"]
 
 
+def test_languages_never_learned_are_dropped(spark):
+    folder = data_dir("sf0.1")
+    known = [r.text for r in queries.table(spark, folder, "documents").where("length(text) > 500").orderBy("doc_id").limit(20).collect()]
+    others = ["Wszyscy ludzie rodzą się wolni i równi pod względem swej godności i swych praw. Są oni obdarzeni rozumem i sumieniem.",
+              "Bütün insanlar hür, haysiyet ve haklar bakımından eşit doğarlar. Akıl ve vicdana sahiptirler.", "12 !", None]
+    mixed = known[0][:300] + "\n" + next(t for t in known[1:] if t != known[0])[:300]
+    docs = spark.createDataFrame([(t,) for t in [*known, mixed, *others]], "text string")
+    assert sorted(r.text for r in corpus_pipeline.keep_known_languages(spark, docs, folder).collect()) == sorted([*known, mixed])
+
+
 def test_scores_equal_counted_backoff(spark):
     texts = ["a b a b c", "a b c", "", None, "!!", "z", "a b a b c", "b b c a", "c b c b"]
     docs = spark.createDataFrame([(None if i == 7 else i, t) for i, t in enumerate(texts)], "doc_id long, text string")
