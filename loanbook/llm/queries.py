@@ -10,13 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanbook.llm import archives as records
-from loanbook.llm import byte_pairs, chat, decontamination, html_text, language_id, near_duplicates, ngram_scores, quality, toxicity
+from loanbook.llm import byte_pairs, chat, decontamination, divergence, html_text, language_id, near_duplicates, ngram_scores, prefix_trie
+from loanbook.llm import quality, quality_scores, toxicity
 from loanbook.llm.samples import fold
 from loanbook.sources.workspace import new_work_dir
 
 TOXICITY_FOLDS = 5
 LANGUAGE_FOLDS = 3
 LANGUAGE_HELD_OUT = 1
+QUALITY_FOLDS = 4
+QUALITY_HELD_OUT = 2
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -124,3 +127,34 @@ def archived_captures(archives: DataFrame) -> DataFrame:
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Stupid-backoff score of every document against all others: doc_id, n_words and score."""
     return ngram_scores.ngram_scores(table(spark, folder, "documents"))
+
+
+def source_divergences(spark: SparkSession, folder: str) -> DataFrame:
+    """Word use of every source against the others of its language: lang, source, part, item, value and rank."""
+    return divergence.divergences(table(spark, folder, "documents"))
+
+
+def shared_prefixes(conversations: DataFrame) -> DataFrame:
+    """Shared beginnings of conversations (conv_id and turns, as from ``prefix_trie.ordered_turns``), one row per trie node.
+
+    Returns conv_id, depth, parent_conv_id, n_convs, n_children, n_leaves,
+    saved_tokens (words) and ends_sha256 over the conversations ending there.
+    """
+    nodes, ends = prefix_trie.build(conversations)
+    nothing = F.sha2(F.lit("").cast("binary"), 256)
+    return nodes.join(prefix_trie.ends_digest(ends), "node", "left").select(
+        "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", F.col("saved_words").alias("saved_tokens"),
+        F.coalesce("ends_sha256", nothing).alias("ends_sha256"))
+
+
+def quality_model(spark: SparkSession, folder: str) -> quality_scores.QualityModel:
+    """Trained on the labelled documents outside the held-out fold."""
+    labels = table(spark, folder, "labels").where(fold(F.col("doc_id"), QUALITY_FOLDS) != QUALITY_HELD_OUT)
+    return quality_scores.fit(table(spark, folder, "documents"), labels)
+
+
+def quality_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document: doc_id, held_out, score and predicted (1 from a score of 0.7)."""
+    score = quality_scores.quality_score(F.col("text"), quality_model(spark, folder))
+    scored = table(spark, folder, "documents").select("doc_id", (fold(F.col("doc_id"), QUALITY_FOLDS) == QUALITY_HELD_OUT).alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", F.when(F.col("score") >= 0.7, 1).otherwise(0))

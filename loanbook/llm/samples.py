@@ -11,8 +11,8 @@ def fold(id_column: Column, folds: int) -> Column:
     return F.crc32(id_column.cast("string").cast("binary")) % folds
 
 
-def sampled_texts(rows: DataFrame, texts: DataFrame, id_column: str, text_column: str, label: str, per_label: int):
-    """Up to ``per_label`` (label, text) pairs of every label, as two lists on the driver.
+def sampled_rows(rows: DataFrame, texts: DataFrame, id_column: str, text_column: str, label: str, per_label: int) -> DataFrame | None:
+    """Up to ``per_label`` rows (id, label, text) of every label; None if nothing is labelled.
 
     ``rows`` holds ids and labels, ``texts`` ids and texts.  The rows with the
     smallest id hashes are taken, so that the sample is repeatable and
@@ -26,8 +26,14 @@ def sampled_texts(rows: DataFrame, texts: DataFrame, id_column: str, text_column
         part = ids.where(F.col("label") == F.lit(value)).orderBy(F.xxhash64("id"), "id").limit(per_label)
         chosen = part if chosen is None else chosen.unionAll(part)
     if chosen is None:
-        return [], []
+        return None
     wanted = texts.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).where("text IS NOT NULL")
-    found = wanted.join(F.broadcast(chosen.distinct()), "id").select("id", "label", "text").collect()
+    return wanted.join(F.broadcast(chosen.distinct()), "id").select("id", "label", "text")
+
+
+def sampled_texts(rows: DataFrame, texts: DataFrame, id_column: str, text_column: str, label: str, per_label: int):
+    """The rows of ``sampled_rows`` as a list of labels and a list of texts on the driver."""
+    sample = sampled_rows(rows, texts, id_column, text_column, label, per_label)
+    found = [] if sample is None else sample.collect()
     found.sort(key=lambda r: (r["id"], r["label"], r["text"]))
     return [r["label"] for r in found], [r["text"] for r in found]
