@@ -142,12 +142,11 @@ def divergences(docs: DataFrame, min_docs: int = MIN_DOCS, top_terms: int = 50)
         F.when(F.col("terms") > 0, share(F.lit(0).cast("long"))).otherwise(0).alias("p"))
 
     used = common.join(groups.select("lang", "source", "lang_total", "terms", "total"), ["lang", "source"])
-    used = used.select("lang", "source", "term", "lang_n", "lang_total", "terms", share("n").alias("p"))
+    used = used.select("lang", "source", "term", "lang_n", "lang_total", "terms", "first", share("n").alias("p"))
     above = used.withColumnRenamed("lang_total", "total").select("lang", "source", F.col("term").alias("item"), (F.col("p") - share("lang_n")).alias("value")).where("value > 0")
 
-    term_block = F.pmod(F.xxhash64("term"), F.greatest(F.ceil(F.col("terms") / TERMS_PER_BLOCK), F.lit(1).cast("long")))
-    blocks = (common.where("first").join(langs.select("lang", "terms"), "lang")
-              .groupBy("lang", term_block.alias("term_block")).agg(F.count("*").alias("in_block")))
+    term_block = F.pmod(F.xxhash64("term"), F.ceil(F.col("terms") / TERMS_PER_BLOCK))
+    blocks = used.where("first").groupBy("lang", term_block.alias("term_block")).agg(F.count("*").alias("in_block"))
     pairs = pair_differences(used.select("lang", "source", "term", "p"), groups.select("lang", "source", "n_blocks", "term_blocks", "p"), blocks)
 
     order = F.row_number().over(Window.partitionBy("lang", "source").orderBy(F.desc("value"), "item"))
