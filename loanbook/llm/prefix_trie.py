@@ -116,14 +116,16 @@ def ends(paths: DataFrame) -> DataFrame:
     def pack(batches):
         node, ids = None, []
         for batch in batches:
+            full = []
             for end, conv_id in zip(batch["end"], batch["conv_id"]):
                 if ids and (end != node or len(ids) == ENDS_PER_ROW):
-                    yield pd.DataFrame({"node": [node], "conv_ids": [ids]})
+                    full.append((node, ids))
                     ids = []
                 node = end
                 ids.append(conv_id)
+            yield pd.DataFrame(full, columns=["node", "conv_ids"])
         if ids:
-            yield pd.DataFrame({"node": [node], "conv_ids": [ids]})
+            yield pd.DataFrame([(node, ids)], columns=["node", "conv_ids"])
 
     # Ranges over both columns spread even a node at which very many conversations end.
     ranged = paths.select("end", "conv_id").repartitionByRange("end", "conv_id").sortWithinPartitions("end", "conv_id")
