@@ -112,7 +112,8 @@ def train(labels: list[int], bags: list[tuple], passes: int = 4, alpha: float =
 
 
 def bags_of(texts: pd.Series) -> pd.DataFrame:
-    return pd.DataFrame([bag(t) for t in texts], columns=["ids", "weights"])
+    """Bags as the bytes of their arrays, which the driver holds in a tenth of the memory of Python numbers."""
+    return pd.DataFrame([[part.tobytes() for part in bag(t)] for t in texts], columns=["ids", "weights"])
 
 
 def fit(docs: DataFrame, labels: DataFrame, per_label: int = TRAINING_ROWS_PER_LABEL) -> QualityModel:
@@ -123,9 +124,9 @@ def fit(docs: DataFrame, labels: DataFrame, per_label: int = TRAINING_ROWS_PER_L
     rows = sampled_rows(labels, docs, "doc_id", "text", "quality", per_label)
     if rows is None:
         return train([], [])
-    found = rows.select("id", "label", F.pandas_udf(bags_of, "ids array<int>, weights array<float>")("text").alias("bag")).collect()
+    found = rows.select("id", "label", F.pandas_udf(bags_of, "ids binary, weights binary")("text").alias("bag")).collect()
     found.sort(key=lambda r: (r["id"], r["label"], r["bag"]["ids"]))
-    return train([r["label"] for r in found], [(np.array(r["bag"]["ids"]), np.array(r["bag"]["weights"])) for r in found])
+    return train([r["label"] for r in found], [(np.frombuffer(r["bag"]["ids"], np.int32), np.frombuffer(r["bag"]["weights"], np.float32)) for r in found])
 
 
 def quality_score(text: Column, model: QualityModel) -> Column:
