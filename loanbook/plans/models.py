@@ -56,8 +56,7 @@ def account_snapshots(raw: DataFrame, supplement: DataFrame) -> DataFrame:
     so arrears and days past due would tell the model what happened later.
     """
     latest = SN.latest_version_rows(raw)
-    day = F.to_date(F.col("enceladus_info_date").try_cast("timestamp"))
-    opened = F.to_date(F.col("efdcd121").try_cast("timestamp"))
+    day, opened = (C.calendar_date(F.col(c), raw.schema[c].dataType) for c in ("enceladus_info_date", "efdcd121"))
     per_date = latest.groupBy("acnod121", day.alias("info_date")).agg(
         F.min("acstd121").alias("status"),
         F.max("capod121").cast("double").alias("capital"),
