@@ -1,5 +1,7 @@
 """Plain-SQL statements (DuckDB) of the snapshot-history queries, for comparison in tests."""
 
+from loanbook.plans.cleaning_sql import CLEAN_SUPPLEMENT_SQL
+
 # Raw snapshot columns, in stored order.
 RAW_COLUMNS = (
     "acnod121", "acstd121", "actpd121", "fintd121", "flind121", "capod121", "scpod121", "baldd121",
@@ -106,3 +108,13 @@ SELECT acnod121, info_date AS first_closed_info_date, closed_status, closed_date
 FROM (SELECT *, row_number() OVER (PARTITION BY acnod121 ORDER BY info_date) AS k FROM c) x
 WHERE k = 1
 """
+
+STATUS_AT_LAST_PAYMENT_SQL = f"""
+WITH h AS ({ACCOUNT_STATUS_HISTORY_SQL}), c AS ({CLEAN_SUPPLEMENT_SQL})
+SELECT now.acnod121, c.DM9_LAST_PAYMENT_DATE AS last_payment_date, held.acnod121 IS NOT NULL AS covered,
+       held.acstd121 AS status_at_payment, now.acstd121 AS status_now
+FROM h now JOIN c ON c.DM9_ACCOUNT_NUMBER = lpad(CAST(now.acnod121 AS VARCHAR), 25, '0')
+LEFT JOIN h held ON held.acnod121 = now.acnod121 AND held.valid_from <= c.DM9_LAST_PAYMENT_DATE
+                AND (held.valid_to > c.DM9_LAST_PAYMENT_DATE OR held.valid_to IS NULL)
+WHERE now.is_current AND c.DM9_LAST_PAYMENT_DATE IS NOT NULL
+"""

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanbook.operators.aggregates import per_account_summary, top_k_per_group
+from loanbook.plans.customer_view import current_report
 from loanbook.plans.reporting import v2_plan
 
 DATE = "INFORMATION_DATE"
@@ -119,3 +120,24 @@ def closed_accounts_extract_v2(spark: SparkSession, folder: str) -> DataFrame:
     cols = ["ACCOUNT_NUMBER", DATE, "SOURCE_ACCOUNT_STATUS_CODE", "ACCOUNT_STATUS_CODE", "CLOSED_DATE", BALANCE]
     closed = report.filter(F.col("CLOSED_DATE").isNotNull()).select(*cols).distinct()
     return closed.withColumn("days_to_report", F.datediff(F.col(DATE), F.col("CLOSED_DATE")).cast("int"))
+
+
+def subtotals(report: DataFrame) -> DataFrame:
+    """Accounts and balance per snapshot date by site and sub-product, with subtotals and a grand total.
+
+    Every level counts an account once with its largest balance, so an account
+    with two sub-products is in both of them but once in the levels above.
+    """
+    groups = [DATE, "SITE_CODE", "SUB_PRODUCT_CODE", "ACCOUNT_NUMBER"]
+    account, site, product = F.col("ACCOUNT_NUMBER"), F.col("SITE_CODE"), F.col("SUB_PRODUCT_CODE")
+    levels = [[F.col(DATE), account], [F.col(DATE), site, account], [F.col(DATE), product, account], [F.col(DATE), site, product, account]]
+    level = (F.when(F.grouping("SITE_CODE") + F.grouping("SUB_PRODUCT_CODE") == 2, "total").when(F.grouping("SUB_PRODUCT_CODE") == 1, "site")
+             .when(F.grouping("SITE_CODE") == 1, "product").otherwise("site_product"))
+    accounts = report.groupingSets(levels, *groups).agg(level.alias("level"), F.max(BALANCE).alias("balance"))
+    return accounts.groupBy(DATE, "level", "SITE_CODE", "SUB_PRODUCT_CODE").agg(
+        F.count("ACCOUNT_NUMBER").alias("accounts"), F.sum("balance").cast("decimal(29,2)").alias("balance_total"))
+
+
+def portfolio_subtotals_v2(spark: SparkSession, folder: str) -> DataFrame:
+    """Board report over the latest published version of every account and date."""
+    return subtotals(current_report(spark, folder))

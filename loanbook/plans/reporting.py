@@ -79,17 +79,17 @@ def accounts_with_supplement_v2(spark: SparkSession, folder: str) -> DataFrame:
 
 def excluded_status_rows_v2(spark: SparkSession, folder: str) -> DataFrame:
     """Staged rows whose status is an excluded code, whatever the open date."""
-    return staging_v2(spark, folder).filter(R.excluded_status_condition())
+    return v2_plan(spark, folder).staging.filter(R.excluded_status_condition())
 
 
 def included_status_rows_v2(spark: SparkSession, folder: str) -> DataFrame:
     """Staged rows with a present, non-excluded status, whatever the open date."""
-    return staging_v2(spark, folder).filter(R.included_status_condition())
+    return v2_plan(spark, folder).staging.filter(R.included_status_condition())
 
 
 def real_open_date_rows_v2(spark: SparkSession, folder: str) -> DataFrame:
     """Staged rows with a readable open date other than the sentinel."""
-    return staging_v2(spark, folder).filter(R.real_open_date_condition())
+    return v2_plan(spark, folder).staging.filter(R.real_open_date_condition())
 
 
 def staging_v1(spark: SparkSession, folder: str) -> DataFrame:
@@ -175,3 +175,20 @@ def output_readback_check_v2(spark: SparkSession, folder: str) -> DataFrame:
         value = int(sinks.read_count_file(spark, out.count_folder(count_folder))[0])
         rows.append((name, rows_read, value, rows_read == value))
     return spark.createDataFrame(rows, "output_name string, rows_read bigint, count_file_value bigint, matches boolean")
+
+
+def fixed_file_outputs_v2(spark: SparkSession, folder: str, files: int = 2) -> DataFrame:
+    """Run v2 with ``files`` evenly filled files per output and describe the files it wrote.
+
+    Returns output_name, data_files (files with at least one row), row_count
+    and fullest_file_rows.
+    """
+    out = v2_output_folders(new_work_dir(spark, "fixed-files-v2"))
+    jobs.run_v2(spark, v2_plan(spark, folder), out, output_partitions=files, inputs=v2_inputs(folder))
+    described = []
+    for name, written in (("staging", read_text_table(spark, out.staging)), ("exceptions", read_text_table(spark, out.exceptions)),
+                          ("reporting", spark.read.parquet(out.reporting))):
+        per_file = written.groupBy(F.col("_metadata.file_path")).agg(F.count("*").alias("n"))
+        described.append(per_file.agg(F.lit(name).alias("output_name"), F.count("*").alias("data_files"), F.coalesce(F.sum("n"), F.lit(0)).alias("row_count"),
+                                      F.coalesce(F.max("n"), F.lit(0)).alias("fullest_file_rows")))
+    return described[0].unionByName(described[1]).unionByName(described[2])

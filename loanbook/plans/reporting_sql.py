@@ -135,3 +135,14 @@ LEFT JOIN v1_product pr
   ON s.SOURCE_ACCOUNT_TYPE_CODE = pr.ACTPD121 AND s.FINANCE_TYPE = pr.FINTD121
  AND s.FLEXI_LOAN_FLAG = pr.FLIND121
 """
+
+
+# Rows and files of every output of a v2 run with two evenly filled files each.
+FIXED_FILE_OUTPUTS_V2_SQL = f"""
+SELECT output_name, least(2, n) AS data_files, n AS row_count, CAST(ceil(n / 2.0) AS BIGINT) AS fullest_file_rows
+FROM (
+  SELECT 'staging' AS output_name, count(*) AS n FROM raw_accounts
+  UNION ALL SELECT 'exceptions', count(*) FROM ({EXCEPTIONS_V2_SQL}) e
+  UNION ALL SELECT 'reporting', count(*) FROM ({ACCOUNT_REPORT_V2_SQL}) r
+) counts
+"""

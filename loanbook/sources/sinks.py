@@ -10,15 +10,37 @@ from __future__ import annotations
 import os
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loanbook.sources.readers import CSV_TEXT_OPTIONS
+from loanbook.sources.workspace import new_work_dir
 
 
-def _spread(df: DataFrame, partitions: int | None) -> DataFrame:
-    """Optionally spread rows over a fixed number of files before a write."""
-    return df if not partitions else df.repartition(partitions)
+def in_even_files(df: DataFrame, files: int) -> DataFrame:
+    """The rows of ``df`` in ``files`` partitions whose sizes differ by one row at most.
+
+    Dealing rows out task by task would leave files uneven when many tasks
+    hold few rows each.  So the rows are written once; every row then has a
+    fixed place, and a row's number among all rows decides its file.  With
+    fewer rows than ``files`` there is one file per row.
+    """
+    spark = df.sparkSession
+    folder = new_work_dir(spark, "even-files")
+    df.write.parquet(folder)
+    written = spark.read.schema(df.schema).parquet(folder)
+    files = max(1, min(files, written.count()))
+    name = F.col("_metadata.file_path").alias("__file")
+    # One small row per file that the write above made, fewer than the tasks that Spark kept track of for it.
+    starts = written.groupBy(name).count().select("__file", (F.sum("count").over(Window.orderBy("__file")) - F.col("count")).alias("__start"))
+    placed = written.select("*", name, F.col("_metadata.row_index").alias("__row")).join(F.broadcast(starts), "__file")
+    number = ((F.col("__start") + F.col("__row")) % files).cast("int")
+    return placed.repartitionById(files, number).select(*df.columns)
+
+
+def _spread(df: DataFrame, files: int | None) -> DataFrame:
+    """Optionally give a write a fixed number of evenly filled files."""
+    return df if not files else in_even_files(df, files)
 
 
 def _group_by_partition_values(df: DataFrame, partition_by) -> DataFrame:
