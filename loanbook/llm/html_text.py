@@ -1,9 +1,10 @@
 """Main text of web pages, block by block.
 
 A page is cut into flat text blocks.  Each block is described by its word
-count and link density, those of its neighbours, and the kind of element that
-holds it.  A decision tree, trained on a small table of labelled blocks, tells
-article text from menus, adverts and other surroundings.
+count and link density, those of its neighbours, the kind of element that
+holds it, and whether names in the markup hint at surroundings.  A decision
+tree, trained on a small table of labelled blocks, tells article text from
+menus, adverts and other surroundings.
 """
 
 from __future__ import annotations
@@ -28,23 +29,43 @@ BLOCKS = frozenset("""address article aside blockquote body caption dd details d
 VOID = frozenset(("hr",))
 MAIN = frozenset(("article", "main"))
 AROUND = frozenset(("nav", "footer", "aside", "form", "menu", "head", "dialog"))
-# Words in class, id and role that mark surroundings.
-AROUND_NAMES = frozenset("""ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies
-    disqus footer header menu modal nav navbar navigation newsletter notice popup promo promoted related share sharing sidebar social
-    sponsor sponsored subscribe toolbar widget""".split())
+# Words in class, id and role that hint at surroundings.
+AROUND_NAMES = frozenset("""ad ads advert advertisement advertising banner breadcrumb breadcrumbs consent cookie cookies footer header login menu
+    modal nav navbar navigation newsletter notice popup promo promoted related share sharing sidebar signup social sponsor sponsored
+    subscribe toolbar widget""".split())
+# Names of reader comments, for which there is no element.
+COMMENT_NAMES = frozenset("comment comments disqus replies".split())
+# Words that only say where a part of the page is; a name with any other word is about something else.
+LAYOUT_NAMES = frozenset("""area bar block body bottom box container content group head inner item items left link links list outer panel posts
+    right row section site slot stories text thread top unit wrap wrapper""".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 SURROUNDINGS, UNMARKED, ARTICLE = -1, 0, 1
 
-# Labelled blocks: words, link density, the same of the block before and of the one after, kind of element, article text or not.
+# Labelled blocks: words and link density, the same of the block before and of the one after, kind of element, a name that
+# hints at surroundings, article text or not.
 LABELLED = (
-    (60, 0.00, 5, 0.0, 80, 0.0, ARTICLE, 1), (1, 0.00, 60, 0.0, 90, 0.0, ARTICLE, 1), (7, 0.00, 0, 0.0, 40, 0.0, ARTICLE, 1),
-    (3, 1.00, 40, 0.0, 35, 0.1, ARTICLE, 1), (25, 0.30, 2, 1.0, 1, 1.0, ARTICLE, 1), (4, 0.00, 3, 0.0, 0, 0.0, ARTICLE, 1),
-    (1, 1.00, 0, 0.0, 1, 1.0, SURROUNDINGS, 0), (2, 1.00, 1, 1.0, 1, 1.0, SURROUNDINGS, 0), (9, 0.00, 1, 1.0, 8, 0.0, SURROUNDINGS, 0),
-    (45, 0.00, 60, 0.0, 50, 0.0, SURROUNDINGS, 0), (12, 0.20, 70, 0.0, 0, 0.0, SURROUNDINGS, 0), (80, 0.05, 9, 0.0, 30, 0.0, SURROUNDINGS, 0),
-    (55, 0.02, 8, 0.0, 70, 0.0, UNMARKED, 1), (38, 0.10, 2, 1.0, 44, 0.0, UNMARKED, 1), (22, 0.00, 30, 0.0, 3, 1.0, UNMARKED, 1),
-    (8, 0.00, 2, 0.5, 48, 0.0, UNMARKED, 1), (5, 0.00, 42, 0.0, 51, 0.0, UNMARKED, 1), (120, 0.15, 0, 0.0, 0, 0.0, UNMARKED, 1),
-    (1, 1.00, 1, 1.0, 2, 1.0, UNMARKED, 0), (3, 0.00, 1, 1.0, 2, 1.0, UNMARKED, 0), (30, 0.90, 2, 1.0, 4, 1.0, UNMARKED, 0),
-    (6, 0.00, 4, 0.0, 3, 0.0, UNMARKED, 0), (2, 1.00, 50, 0.0, 2, 1.0, UNMARKED, 0), (14, 0.70, 60, 0.0, 9, 0.8, UNMARKED, 0),
-    (4, 0.00, 55, 0.0, 0, 0.0, UNMARKED, 0), (7, 0.60, 3, 1.0, 40, 0.0, UNMARKED, 0),
+    # Text, headings and single links of an article; lists of links in it; adverts and notices in it; a long text under a chance name.
+    (60, 0.00, 5, 0.0, 80, 0.0, ARTICLE, 0, 1), (1, 0.00, 60, 0.0, 90, 0.0, ARTICLE, 0, 1), (7, 0.00, 0, 0.0, 40, 0.0, ARTICLE, 0, 1),
+    (3, 1.00, 40, 0.0, 35, 0.1, ARTICLE, 0, 1), (25, 0.30, 2, 1.0, 1, 1.0, ARTICLE, 0, 1), (4, 0.00, 3, 0.0, 0, 0.0, ARTICLE, 0, 1),
+    (9, 1.00, 70, 0.0, 3, 0.0, ARTICLE, 0, 1), (3, 0.00, 2, 1.0, 2, 1.0, ARTICLE, 0, 1), (12, 0.50, 9, 0.0, 44, 0.0, ARTICLE, 0, 1),
+    (5, 1.00, 20, 0.0, 12, 0.0, ARTICLE, 0, 1), (6, 1.00, 8, 0.1, 90, 0.0, ARTICLE, 0, 1), (4, 1.00, 33, 0.0, 25, 0.0, ARTICLE, 0, 1),
+    (4, 1.00, 80, 0.0, 3, 1.0, ARTICLE, 0, 0), (4, 1.00, 6, 1.0, 34, 0.0, ARTICLE, 0, 0), (5, 1.00, 3, 1.0, 90, 0.0, ARTICLE, 0, 0),
+    (3, 1.00, 4, 1.0, 2, 1.0, ARTICLE, 0, 0), (9, 1.00, 60, 0.0, 8, 1.0, ARTICLE, 0, 0), (2, 1.00, 5, 1.0, 50, 0.0, ARTICLE, 0, 0),
+    (25, 1.00, 30, 1.0, 28, 1.0, ARTICLE, 0, 0), (7, 0.00, 50, 0.0, 60, 0.0, ARTICLE, 1, 0), (40, 0.00, 55, 0.0, 70, 0.0, ARTICLE, 1, 0),
+    (2, 1.00, 50, 0.0, 1, 1.0, ARTICLE, 1, 0), (160, 0.00, 70, 0.0, 80, 0.0, ARTICLE, 1, 1),
+    # Menus, footers, side columns and comments.
+    (1, 1.00, 0, 0.0, 1, 1.0, SURROUNDINGS, 0, 0), (2, 1.00, 1, 1.0, 1, 1.0, SURROUNDINGS, 1, 0), (9, 0.00, 1, 1.0, 8, 0.0, SURROUNDINGS, 0, 0),
+    (45, 0.00, 60, 0.0, 50, 0.0, SURROUNDINGS, 1, 0), (12, 0.20, 70, 0.0, 0, 0.0, SURROUNDINGS, 0, 0), (80, 0.05, 9, 0.0, 30, 0.0, SURROUNDINGS, 0, 0),
+    (160, 0.00, 70, 0.0, 80, 0.0, SURROUNDINGS, 0, 0), (7, 0.00, 0, 0.0, 40, 0.0, SURROUNDINGS, 0, 0),
+    # Pages without an article element: long or enclosed text with few links belongs to the article.
+    (55, 0.02, 8, 0.0, 70, 0.0, UNMARKED, 0, 1), (38, 0.10, 2, 1.0, 44, 0.0, UNMARKED, 0, 1), (22, 0.00, 30, 0.0, 3, 1.0, UNMARKED, 0, 1),
+    (3, 0.00, 1, 1.0, 40, 0.0, UNMARKED, 0, 1), (3, 0.00, 40, 0.0, 50, 0.0, UNMARKED, 0, 1), (1, 0.00, 30, 0.0, 35, 0.0, UNMARKED, 0, 1),
+    (8, 0.00, 2, 0.5, 48, 0.0, UNMARKED, 0, 1), (5, 0.00, 42, 0.0, 51, 0.0, UNMARKED, 0, 1), (120, 0.15, 0, 0.0, 0, 0.0, UNMARKED, 0, 1),
+    (1, 1.00, 1, 1.0, 2, 1.0, UNMARKED, 0, 0), (3, 0.00, 1, 1.0, 2, 1.0, UNMARKED, 0, 0), (30, 0.90, 2, 1.0, 4, 1.0, UNMARKED, 0, 0),
+    (6, 0.00, 4, 0.0, 3, 0.0, UNMARKED, 0, 0), (2, 1.00, 50, 0.0, 2, 1.0, UNMARKED, 0, 0), (14, 0.70, 60, 0.0, 9, 0.8, UNMARKED, 0, 0),
+    (4, 0.00, 55, 0.0, 0, 0.0, UNMARKED, 0, 0), (7, 0.60, 3, 1.0, 40, 0.0, UNMARKED, 0, 0), (90, 0.95, 40, 0.9, 60, 0.0, UNMARKED, 0, 0),
+    (55, 0.90, 8, 0.0, 70, 0.0, UNMARKED, 0, 0), (1, 1.00, 0, 0.0, 8, 0.0, UNMARKED, 0, 0), (3, 1.00, 0, 0.0, 8, 0.0, UNMARKED, 1, 0),
+    (4, 1.00, 60, 0.0, 0, 0.0, UNMARKED, 0, 0), (3, 1.00, 20, 0.0, 30, 0.0, ARTICLE, 1, 0), (45, 0.00, 3, 1.0, 8, 0.0, UNMARKED, 1, 0), (8, 0.00, 2, 1.0, 48, 0.0, UNMARKED, 1, 0),
 )
 
 
@@ -89,23 +110,44 @@ def is_article(node: Node, features: tuple) -> bool:
     return node.value
 
 
-def kind_of(tag: str, attributes: str, outer: int) -> int:
-    """Kind of an element's content: marked as surroundings, as the article, or as what is around it."""
-    if tag in MAIN:
-        return ARTICLE
-    if tag in AROUND or tag == "header" and outer != ARTICLE:
-        return SURROUNDINGS
-    if tag not in ("body", "html") and attributes:
+def name_words(tag: str, attributes: str) -> set:
+    """Surroundings and comment words of an element's names.
+
+    A name counts only if all its other words are about layout:
+    ``comment-body`` does, ``post-header`` and an anchor like
+    ``related-work`` do not.
+    """
+    found = set()
+    if attributes and tag not in HEADINGS:
         for value in NAMES.findall(attributes):
-            if not AROUND_NAMES.isdisjoint(re.split(r"[^a-z]+", value.lower())):
-                return SURROUNDINGS
-    return outer
+            for name in value.strip("\"'").lower().split():
+                words = set(re.findall(r"[a-z]+", name))
+                marked = words & (AROUND_NAMES | COMMENT_NAMES)
+                if marked and words <= marked | LAYOUT_NAMES:
+                    found |= marked
+    return found
+
+
+def kind_of(tag: str, attributes: str, outer: tuple[int, int]) -> tuple[int, int]:
+    """Kind of an element's content, and whether a name hints at surroundings; both pass from outer to inner elements.
+
+    Surroundings and reader comments stay what they are, whatever elements they contain.
+    """
+    kind, named = outer
+    if tag in ("body", "html"):
+        return outer
+    words = name_words(tag, attributes)
+    if kind == SURROUNDINGS or tag in AROUND or words & COMMENT_NAMES or tag == "header" and kind != ARTICLE:
+        return SURROUNDINGS, named
+    if kind == ARTICLE:
+        words.discard("header")
+    return ARTICLE if tag in MAIN else kind, int(bool(named or words))
 
 
-def blocks(page: str) -> list[tuple[str, int, float, int]]:
+def blocks(page: str) -> list[tuple[str, int, float, tuple[int, int]]]:
     """Text, word count, link density and kind of every block that has text, in page order."""
     found, text, linked = [], [], []
-    open_tags, counts, kind, in_link = [], {}, UNMARKED, False
+    open_tags, counts, kind, in_link = [], {}, (UNMARKED, 0), False
 
     def finish():
         joined = " ".join("".join(text).split())
@@ -160,7 +202,7 @@ def extract(page: str | None, tree: Node) -> str:
     found = blocks(page or "")
     around = [(0, 0.0), *((n, density) for _, n, density, _ in found), (0, 0.0)]
     kept = [text for i, (text, n, density, kind) in enumerate(found)
-            if is_article(tree, (n, density, *around[i], *around[i + 2], kind))]
+            if is_article(tree, (n, density, *around[i], *around[i + 2], *kind))]
     return " ".join(kept)
 
 
