@@ -26,6 +26,7 @@ FIELDS = {
 END = b"\r\n\r\n"
 RECORDS_PER_FILE = 2000
 RECORDS_PER_FRAME = 500
+BYTES_PER_FRAME = 1 << 24
 RECORD = "archive string, offset long, url string, ip string, date string, mime string, header binary, payload binary, payload_bytes long, digest string, truncated boolean"
 
 
@@ -68,19 +69,24 @@ def read_arc(archives: DataFrame, bodies: bool = True) -> DataFrame:
 
     def parse(batches):
         for batch in batches:
-            rows = []
+            rows, held = [], 0
             for archive, content in zip(batch["archive"], batch["content"]):
                 for offset, fields, block, short in arc_records(content or b""):
                     header, gap, payload = block.partition(END) if block.startswith(b"HTTP/") else (b"", b"", block)
                     rows.append((archive, offset, fields["url"], fields["ip"], fields["date"], fields["mime"], *((header + gap, payload) if bodies else (None, None)), len(payload), digest_of(payload), short))
-                    if len(rows) == RECORDS_PER_FRAME:
+                    held += len(block) if bodies else 0
+                    if full(rows, held):
                         yield pd.DataFrame(rows, columns=names)
-                        rows = []
+                        rows, held = [], 0
             yield pd.DataFrame(rows, columns=names)
 
     return archives.select("archive", "content").mapInPandas(parse, RECORD)
 
 
+def full(rows: list, held: int) -> bool:
+    return len(rows) == RECORDS_PER_FRAME or held >= BYTES_PER_FRAME
+
+
 def record_id(archive: str, offset: int) -> str:
     """The same record always gets the same identifier."""
     return f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{archive}#{offset}')}>"
@@ -135,12 +141,16 @@ def write_warc(records: DataFrame, folder: str, per_file: int = RECORDS_PER_FILE
 
 
 def read_warc(spark: SparkSession, folder: str) -> DataFrame:
-    """Records of gzipped WARC files, by their declared lengths: fields (a map of the header) and block."""
+    """Records of gzipped WARC files, by their declared lengths: fields (a map of the header), block, payload_bytes and digest.
+
+    The last two are measured on the payload that was read; they are null for revisits, which hold none.
+    """
 
     def parse(batches):
+        columns = ["fields", "block", "payload_bytes", "digest"]
         for batch in batches:
             for content in batch["content"]:
-                rows = []
+                rows, held = [], 0
                 with gzip.GzipFile(fileobj=io.BytesIO(content)) as file:
                     while line := file.readline():
                         if not line.startswith(b"WARC/"):
@@ -149,8 +159,14 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
                         while line := file.readline().rstrip(b"\r\n"):
                             name, _, value = line.decode("utf-8").partition(": ")
                             fields[name] = value
-                        rows.append((fields, file.read(int(fields["Content-Length"]))))
-                yield pd.DataFrame(rows, columns=["fields", "block"])
+                        block = file.read(int(fields["Content-Length"]))
+                        payload = block.partition(END)[2] if fields["Content-Type"].startswith("application/http") else block
+                        rows.append((fields, block, *((None, None) if fields["WARC-Type"] == "revisit" else (len(payload), digest_of(payload)))))
+                        held += len(block)
+                        if full(rows, held):
+                            yield pd.DataFrame(rows, columns=columns).astype({"payload_bytes": "Int64"})
+                            rows, held = [], 0
+                yield pd.DataFrame(rows, columns=columns).astype({"payload_bytes": "Int64"})
 
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(folder)
-    return files.select("content").mapInPandas(parse, "fields map<string,string>, block binary")
+    return files.select("content").mapInPandas(parse, "fields map<string,string>, block binary, payload_bytes long, digest string")

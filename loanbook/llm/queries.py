@@ -111,7 +111,10 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
 def archived_captures(archives: DataFrame) -> DataFrame:
     """Convert ARC archives (archive, content) to WARC files, read these back and describe every capture.
 
-    Returns record_id, header (the HTTP header), payload_bytes, payload_digest, record_type and refers_to (a record_id).
+    Returns record_id, header (the HTTP header), payload_bytes,
+    payload_digest, record_type and refers_to (a record_id).  Payloads are
+    measured as read; revisits hold none and state those of the payload that
+    they refer to.
     """
     spark = archives.sparkSession
     folder = new_work_dir(spark, "warc")
@@ -120,7 +123,8 @@ def archived_captures(archives: DataFrame) -> DataFrame:
     return records.read_warc(spark, folder).select(
         fields["WARC-Record-ID"].alias("record_id"),
         F.when(fields["Content-Type"].startswith("application/http"), F.substring_index(F.col("block").cast("string"), "\r\n\r\n", 1)).alias("header"),
-        fields["WARC-Payload-Length"].cast("long").alias("payload_bytes"), F.substring_index(fields["WARC-Payload-Digest"], ":", -1).alias("payload_digest"),
+        F.coalesce("payload_bytes", fields["WARC-Payload-Length"].cast("long")).alias("payload_bytes"),
+        F.coalesce("digest", F.substring_index(fields["WARC-Payload-Digest"], ":", -1)).alias("payload_digest"),
         fields["WARC-Type"].alias("record_type"), fields["WARC-Refers-To"].alias("refers_to"))
 
 
