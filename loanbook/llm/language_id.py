@@ -25,8 +25,8 @@ UNKNOWN = "und"
 SIZES = (3, 4)
 BITS = 16
 LEXICON_MIN_COUNT = 5
-# Texts labelled side by side; more of them share the cost of each step along the chains.
-BATCH = 1024
+# Characters labelled side by side; more of them share the cost of each step along the chains, but take about 60 bytes each.
+BATCH_CHARS = 1 << 18
 TRAINING_ROWS_PER_LANGUAGE = 400
 # A whole word is known by the sum of random codes of its n-grams.
 WORD_CODES = np.random.default_rng(11).integers(1 << 44, size=1 << BITS).astype(np.float64)
@@ -74,6 +74,25 @@ def chains(texts: list[str]) -> Chains:
     return Chains(word_of, ids, hashes, text_of, starts, np.diff(np.concatenate((starts, [len(begins)]))))
 
 
+def batches(texts: list[str]):
+    """Lists of (row, text) with at most BATCH_CHARS characters together; longer texts are cut after a line, longer lines after a word."""
+    batch, held = [], 0
+    for row, text in enumerate(texts):
+        at = 0
+        while at < len(text):
+            end = min(at + BATCH_CHARS, len(text))
+            if end < len(text):
+                end = text.rfind("\n", at, end) + 1 or text.rfind(" ", at, end) + 1 or end
+            if held + end - at > BATCH_CHARS:
+                yield batch
+                batch, held = [], 0
+            batch.append((row, text[at:end]))
+            held += end - at
+            at = end
+    if batch:
+        yield batch
+
+
 @dataclass
 class LanguageModel:
     labels: list[str]
@@ -127,10 +146,13 @@ class LanguageModel:
         """Language and score of every text: the label with the largest mean word probability."""
         texts = [t or "" for t in texts]
         total = np.zeros((len(texts), max(len(self.labels), 1)))
-        c = chains(texts)
-        if len(c.hashes) and self.labels:
-            word, _ = self.marginals(c, self.potentials(c)[0])
-            total = np.stack([np.bincount(c.text_of, word[:, i], len(texts)) for i in range(len(self.labels))], axis=1)
+        for batch in batches(texts) if self.labels else ():
+            rows = np.array([row for row, _ in batch])
+            c = chains([text for _, text in batch])
+            if len(c.hashes):
+                word, _ = self.marginals(c, self.potentials(c)[0])
+                for i in range(len(self.labels)):
+                    total[:, i] += np.bincount(rows[c.text_of], word[:, i], len(texts))
         known = np.array([bool(self.labels) and A_LETTER.search(t) is not None for t in texts], bool)
         known &= total.sum(axis=1) > 0
         best = total.argmax(axis=1)
@@ -192,11 +214,7 @@ def language(text: Column, model: LanguageModel) -> Column:
 
     @F.pandas_udf("lang string, score double")
     def predict(texts: pd.Series) -> pd.DataFrame:
-        found, scores = [], []
-        for at in range(0, len(texts), BATCH):
-            langs, values = model.predict(list(texts.iloc[at : at + BATCH]))
-            found += langs
-            scores.append(values)
-        return pd.DataFrame({"lang": found, "score": np.concatenate([np.zeros(0), *scores])})
+        found, scores = model.predict(list(texts))
+        return pd.DataFrame({"lang": found, "score": scores})
 
     return predict(text)
