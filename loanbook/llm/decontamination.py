@@ -115,9 +115,12 @@ def filter_of(seeds: DataFrame) -> np.ndarray:
     return filled.reshape(-1)
 
 
-def suspicious_passages(docs: DataFrame, known: np.ndarray, masks: tuple = MASKS) -> DataFrame:
-    """Passages around seeds that pass the filter: doc_id, words (hashes), seeds and their places in the passage."""
-    reach = 2 * WINDOW + max(mask[-1] for mask in MASKS)
+def suspicious_passages(docs: DataFrame, known: np.ndarray, masks: tuple = MASKS, longest: int = 0) -> DataFrame:
+    """Passages around seeds that pass the filter: doc_id, words (hashes), seeds and their places in the passage.
+
+    Passages reach as far beyond their seeds as the ``longest`` benchmark item, so that they hold every overlap whole.
+    """
+    reach = max(longest, 2 * WINDOW + max(mask[-1] for mask in MASKS))
 
     def scan(batches):
         for batch in batches:
@@ -158,7 +161,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     folder = new_work_dir(spark, "suspicious-passages")
     short = [row["n_words"] for row in seeds.where(F.col("n_words") < SPAN).select("n_words").distinct().collect()]
     masks = MASKS + tuple(mask for n in sorted(short) for mask in item_masks(n))
-    suspicious_passages(docs, filter_of(seeds), masks).withColumn("passage", F.xxhash64("words")).write.parquet(folder)
+    longest = seeds.agg(F.max("n_words")).first()[0] or 0
+    suspicious_passages(docs, filter_of(seeds), masks, longest).withColumn("passage", F.xxhash64("words")).write.parquet(folder)
     passages = spark.read.parquet(folder)
     hits = passages.select("passage", F.explode(F.arrays_zip("hashes", "places")).alias("hit")).select("passage", F.col("hit.hashes").alias("hash"), F.col("hit.places").alias("place")).distinct()
     pairs = hits.join(seeds, "hash").select("passage", "item_id", (F.col("place") - F.col("at")).alias("shift")).distinct()
