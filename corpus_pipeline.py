@@ -36,9 +36,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without a benchmark passage; texts decide, since ids may be null or repeated."""
-    text_hash = F.xxhash64("text")
-    found = decontamination.contaminated(docs.select(text_hash.alias("doc_id"), "text"), queries.table(spark, folder, "benchmark"))
-    return docs.join(found.select(F.col("doc_id").alias("found")), text_hash == F.col("found"), "left_anti")
+    hashed = docs.select(F.xxhash64("text").alias("doc_id"), "text")
+    found = decontamination.contaminated(hashed, queries.table(spark, folder, "benchmark"))
+    return docs.join(found, F.xxhash64(docs["text"]) == found["doc_id"], "left_anti")
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
