@@ -45,6 +45,12 @@ class ToxicityModel:
         return float(1.0 / (1.0 + np.exp(-np.clip(logit, -50, 50))))
 
 
+def bag(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """N-gram ids of a text and their counts, these in the smallest type that holds them: a sample has many millions."""
+    ids, counts = np.unique(np.concatenate([ids for _, ids in ngram_ids(letters(text), SIZES, BITS)]), return_counts=True)
+    return ids, counts.astype(np.min_scalar_type(counts.max(initial=0)))
+
+
 def train(labels: list[int], texts: list[str], steps: int = 320, rate: float = 0.15, seed: int = 7) -> ToxicityModel:
     """Fit embeddings and softmax by Adagrad on mini-batches of whole texts.
 
@@ -54,7 +60,7 @@ def train(labels: list[int], texts: list[str], steps: int = 320, rate: float = 0
     share = (float(y.sum()) + 0.5) / (len(y) + 1.0)
     if len(set(y.tolist())) < 2:
         return ToxicityModel(np.zeros(1 << BITS, np.float32), float(np.log(share / (1 - share))))
-    bags = [np.unique(np.concatenate([ids for _, ids in ngram_ids(letters(t), SIZES, BITS)]), return_counts=True) for t in texts]
+    bags = [bag(t) for t in texts]
     random = np.random.default_rng(seed)
     vectors = random.normal(0, 0.02, (1 << BITS, DIMENSIONS)).astype(np.float32)
     softmax = random.normal(0, 0.3, (DIMENSIONS, 2)).astype(np.float32)
