@@ -118,3 +118,15 @@ LEFT JOIN h held ON held.acnod121 = now.acnod121 AND held.valid_from <= c.DM9_LA
                 AND (held.valid_to > c.DM9_LAST_PAYMENT_DATE OR held.valid_to IS NULL)
 WHERE now.is_current AND c.DM9_LAST_PAYMENT_DATE IS NOT NULL
 """
+
+UNDELIVERED_ACCOUNTS_SQL = """
+WITH s AS (
+  SELECT acnod121, CAST(enceladus_info_date AS DATE) AS d, bool_or(coalesce(acstd121 IN (2, 10, 97, 98, 99), false)) AS ended
+  FROM raw_accounts WHERE acnod121 IS NOT NULL GROUP BY 1, 2
+),
+dates AS (SELECT d, lead(d) OVER (ORDER BY d) AS next_date FROM (SELECT DISTINCT d FROM s WHERE d IS NOT NULL) x)
+SELECT s.acnod121, next_date AS missing_date, s.d AS last_seen,
+       (SELECT min(l.d) FROM s l WHERE l.acnod121 = s.acnod121 AND l.d > next_date) AS returned_on
+FROM s JOIN dates ON dates.d = s.d
+WHERE next_date IS NOT NULL AND NOT ended AND NOT EXISTS (SELECT 1 FROM s l WHERE l.acnod121 = s.acnod121 AND l.d = next_date)
+"""

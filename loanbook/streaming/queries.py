@@ -16,6 +16,7 @@ from loanbook.plans import jobs, loads
 from loanbook.sources.readers import V1_CODE_TABLES, V2_CODE_TABLES, TableFolder
 from loanbook.sources.workspace import new_work_dir
 from loanbook.streaming import jobs as S
+from loanbook.streaming.undelivered import UndeliveredAlerts, undelivered_stream
 
 
 def _raw(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -91,3 +92,11 @@ def streaming_exception_alerts_v2(spark: SparkSession, folder: str) -> DataFrame
     sink = os.path.join(root, "alerts")
     S.exception_alerts_stream_v2(_raw(spark, folder), sink, os.path.join(root, "checkpoint")).awaitTermination()
     return spark.read.parquet(sink).select(*S.ALERT_COLUMNS)
+
+
+def streaming_undelivered_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    """Alerts for running accounts missing on the next snapshot date, kept from the stream; return the open ones."""
+    root = new_work_dir(spark, "stream-undelivered")
+    alerts = UndeliveredAlerts(spark, root)
+    undelivered_stream(_raw(spark, folder), alerts, os.path.join(root, "checkpoint")).awaitTermination()
+    return alerts.report()
