@@ -146,3 +146,10 @@ FROM (
   UNION ALL SELECT 'reporting', count(*) FROM ({ACCOUNT_REPORT_V2_SQL}) r
 ) counts
 """
+
+# The v2 report without customers whose last delivery is twelve months old.
+RETENTION_PURGE_V2_SQL = f"""
+WITH s AS MATERIALIZED (SELECT CIF_CUSTOMER_KEY AS c, INFORMATION_DATE AS d FROM ({STAGING_V2_SQL}) x)
+SELECT * FROM ({ACCOUNT_REPORT_V2_SQL}) r WHERE NOT EXISTS (
+  SELECT 1 FROM (SELECT c FROM s GROUP BY c HAVING datediff('month', max(d), (SELECT max(d) FROM s)) >= 12) due WHERE due.c = r.CIF_CUSTOMER_KEY)
+"""
