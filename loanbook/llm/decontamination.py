@@ -8,6 +8,10 @@ the two texts are compared word by word.
 A document is scanned once, without a shuffle.  A bit filter of fixed size,
 built from all benchmark hashes, drops the seeds that cannot match, and only
 the passages around the rest go on to the join.
+
+Phrases such as "which of the following" stand in many items and documents.
+The seeds on them would pair all of these, so a seed that is frequent in the
+benchmark is widened: it only matches together with further words beside it.
 """
 
 from __future__ import annotations
@@ -25,8 +29,14 @@ from loanbook.sources.workspace import new_work_dir
 MASKS = ((0, 1, 3, 5, 6), (0, 4, 6, 7, 8), (0, 1, 3, 6, 7))
 WINDOW = 13
 SIMILARITY = 0.8
-# Items of fewer words are shorter than a mask; all their words together make one seed.
-SPAN = min(mask[-1] for mask in MASKS) + 1
+# A seed that the benchmark has more often only counts together with one of these groups of words beside it.  Seed and group
+# reach over 11 words or more, so shorter phrases never match alone, and again no allowed exchange touches all of them.
+FREQUENT = 32
+BESIDE = {
+    MASKS[0]: ((-6, -5, 2), (-6, -3, -1), (-4, -3, 8), (-3, -2, 7), (-1, 10, 11), (2, 4, 11), (2, 4, 12), (2, 7, 10)),
+    MASKS[1]: ((-4, -2, -1), (-4, 3, 5), (-2, 5, 9), (-1, 9, 11)),
+    MASKS[2]: ((-5, -4, -1), (-4, -3, 4), (-1, 8, 9), (8, 10, 11)),
+}
 # Bits of the filter; its size (8 MB) does not depend on the benchmark.
 FILTER_BITS = 26
 ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -60,7 +70,7 @@ def word_hashes(text: str | None) -> np.ndarray:
 
 
 def seed_hashes(words: np.ndarray, masks: tuple = MASKS):
-    """For every mask, the hashes of the masked words at each position."""
+    """Every mask that fits the text, with the hashes of the masked words at each position."""
     for mask in masks:
         n = len(words) - mask[-1]
         if n <= 0:
@@ -69,7 +79,31 @@ def seed_hashes(words: np.ndarray, masks: tuple = MASKS):
         for position in mask:
             mixed = (mixed ^ words[position : position + n]) * ODD
             mixed ^= mixed >> np.uint64(32)
-        yield mixed
+        yield mask, mixed
+
+
+def marked(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Whether a filter has the bit of each hash."""
+    bit = (hashes & np.uint64((1 << FILTER_BITS) - 1)).astype(np.int64)
+    return (bits[bit >> 3] >> (bit & 7).astype(np.uint8) & 1).astype(bool)
+
+
+def widened(words: np.ndarray, mask: tuple, places: np.ndarray, hashes: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places and hashes of seeds, each frequent one replaced by one seed per group of words beside it.
+
+    Seeds of whole short items stay as they are: such an item has no other words.
+    """
+    often = marked(frequent, hashes) if mask in BESIDE else np.zeros(len(hashes), bool)
+    all_places, all_hashes = [places[~often]], [hashes[~often]]
+    places, hashes = places[often], hashes[often]
+    for number, group in enumerate(BESIDE[mask] if len(places) else (), 1):
+        inside = (places + group[0] >= 0) & (places + group[-1] < len(words))
+        at, mixed = places[inside], (hashes[inside] ^ np.uint64(number)) * ODD
+        for position in group:
+            mixed = (mixed ^ (mixed >> np.uint64(32)) ^ words[at + position]) * ODD
+        all_places.append(at)
+        all_hashes.append(mixed ^ (mixed >> np.uint64(32)))
+    return np.concatenate(all_places), np.concatenate(all_hashes)
 
 
 def best_overlap(a: np.ndarray, b: np.ndarray) -> int:
@@ -86,18 +120,26 @@ def best_overlap(a: np.ndarray, b: np.ndarray) -> int:
 
 
 def item_masks(n: int) -> tuple:
-    """The masks for an item of n words."""
-    return MASKS if n >= SPAN else (tuple(range(n)),) if n else ()
+    """The masks for an item of n words; all words of a short item together make one seed."""
+    return MASKS if n >= WINDOW else (tuple(range(n)),) if n else ()
+
 
+def benchmark_seeds(benchmark: DataFrame, frequent: np.ndarray | None = None) -> DataFrame:
+    """Columns hash, item_id, at, n_words: every seed of every item, its place in the item and the item's length.
 
-def benchmark_seeds(benchmark: DataFrame) -> DataFrame:
-    """Columns hash, item_id, at, n_words: every seed of every item, its place in the item and the item's length."""
+    With a filter of ``frequent`` seeds, these are widened.
+    """
 
     def seeds(batches):
         for batch in batches:
-            items = [(item, word_hashes(text)) for item, text in zip(batch["item_id"], batch["text"])]
-            found = [pd.DataFrame({"hash": hashes.view(np.int64), "item_id": item, "at": np.arange(len(hashes), dtype=np.int32), "n_words": len(words)})
-                     for item, words in items for hashes in seed_hashes(words, item_masks(len(words)))]
+            found = []
+            for item, text in zip(batch["item_id"], batch["text"]):
+                words = word_hashes(text)
+                for mask, hashes in seed_hashes(words, item_masks(len(words))):
+                    at = np.arange(len(hashes))
+                    if frequent is not None:
+                        at, hashes = widened(words, mask, at, hashes, frequent)
+                    found.append(pd.DataFrame({"hash": hashes.view(np.int64), "item_id": item, "at": at.astype(np.int32), "n_words": len(words)}))
             if found:
                 yield pd.concat(found)
 
@@ -115,8 +157,10 @@ def filter_of(seeds: DataFrame) -> np.ndarray:
     return filled.reshape(-1)
 
 
-def suspicious_passages(docs: DataFrame, known: np.ndarray, masks: tuple = MASKS, longest: int = 0) -> DataFrame:
-    """Passages around seeds that pass the filter: doc_id, words (hashes), seeds and their places in the passage.
+def suspicious_passages(docs: DataFrame, known: np.ndarray, frequent: np.ndarray, masks: tuple = MASKS, longest: int = 0) -> DataFrame:
+    """Passages around seeds in the filter of ``known`` ones: doc_id, words (hashes), seeds and their places in the passage.
+
+    The filter holds ``frequent`` seeds both as they are and widened; they count if a widened one is known.
 
     Passages reach as far beyond their seeds as the ``longest`` benchmark item, so that they hold every overlap whole.
     """
@@ -128,11 +172,12 @@ def suspicious_passages(docs: DataFrame, known: np.ndarray, masks: tuple = MASKS
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
                 words = word_hashes(text)
                 places, values = [], []
-                for hashes in seed_hashes(words, masks):
-                    bit = (hashes & np.uint64((1 << FILTER_BITS) - 1)).astype(np.int64)
-                    hit = np.flatnonzero(known[bit >> 3] >> (bit & 7).astype(np.uint8) & 1)
-                    places.append(hit)
-                    values.append(hashes[hit])
+                for mask, hashes in seed_hashes(words, masks):
+                    hit = np.flatnonzero(marked(known, hashes))
+                    at, wide = widened(words, mask, hit, hashes[hit], frequent)
+                    hit = marked(known, wide)
+                    places.append(at[hit])
+                    values.append(wide[hit])
                 if not places or not sum(map(len, places)):
                     continue
                 places, values = np.concatenate(places), np.concatenate(values)
@@ -157,12 +202,15 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     id are never reported.
     """
     spark = docs.sparkSession
-    seeds = benchmark_seeds(benchmark)
+    plain = benchmark_seeds(benchmark)
+    frequent = filter_of(plain.groupBy("hash").count().where(F.col("count") > FREQUENT))
+    seeds = benchmark_seeds(benchmark, frequent)
     folder = new_work_dir(spark, "suspicious-passages")
-    short = [row["n_words"] for row in seeds.where(F.col("n_words") < SPAN).select("n_words").distinct().collect()]
+    short = [row["n_words"] for row in plain.where(F.col("n_words") < WINDOW).select("n_words").distinct().collect()]
     masks = MASKS + tuple(mask for n in sorted(short) for mask in item_masks(n))
-    longest = seeds.agg(F.max("n_words")).first()[0] or 0
-    suspicious_passages(docs, filter_of(seeds), masks, longest).withColumn("passage", F.xxhash64("words")).write.parquet(folder)
+    longest = plain.agg(F.max("n_words")).first()[0] or 0
+    known = filter_of(plain.select("hash").union(seeds.select("hash")))
+    suspicious_passages(docs, known, frequent, masks, longest).withColumn("passage", F.xxhash64("words")).write.parquet(folder)
     passages = spark.read.parquet(folder)
     hits = passages.select("passage", F.explode(F.arrays_zip("hashes", "places")).alias("hit")).select("passage", F.col("hit.hashes").alias("hash"), F.col("hit.places").alias("place")).distinct()
     pairs = hits.join(seeds, "hash").select("passage", "item_id", (F.col("place") - F.col("at")).alias("shift")).distinct()

@@ -115,3 +115,34 @@ def test_rows_with_null_or_repeated_ids_are_judged_by_their_texts(spark, tmp_pat
     assert single.count() == 4 and ids == {a: 1, b: 2, c: None, leaked + " end": 3}
     spark.createDataFrame([(1, leaked)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     assert sorted(r.text for r in corpus_pipeline.drop_contaminated(spark, docs, str(tmp_path)).distinct().collect() if r.doc_id is None) == sorted([a, c])
+
+
+def test_widened_masks_find_every_allowed_set_of_exchanged_words():
+    for span in range(decontamination.WINDOW, 2 * decontamination.WINDOW):
+        seeds = {sum(1 << p + i for p in (*mask, *group)) for mask, groups in decontamination.BESIDE.items() for group in groups
+                 for i in range(max(0, -group[0]), span - max(mask[-1], group[-1]))}
+        allowed = span - math.ceil(decontamination.SIMILARITY * span)
+        exchanged = np.array([sum(1 << p for p in places) for places in itertools.combinations(range(span), allowed)])
+        missed = exchanged
+        for seed in seeds:
+            missed = missed[missed & seed != 0]
+        assert len(missed) == 0, span
+
+
+def test_phrases_of_many_items_do_not_pair_all_documents_with_all_items(spark, monkeypatch):
+    draw = random.Random(5)
+    phrase = "which of the following statements about the text is "
+    said = lambda n: " ".join("".join(draw.choices("abcdefghijkl", k=5)) for _ in range(n))
+    items = [phrase + said(30) for _ in range(200)]
+    docs = [said(20) + " " + phrase + said(20) for _ in range(300)]
+    leaked = items[7].split()
+    leaked[3], leaked[15], leaked[22] = "x", "y", "z"
+    docs += [said(10) + " " + " ".join(leaked), said(9) + " " + phrase + " ".join(items[9].split()[9:14]) + " " + said(9)]
+    passages = []
+    scan = decontamination.suspicious_passages
+    monkeypatch.setattr(decontamination, "suspicious_passages", lambda *given: passages.append(scan(*given)) or passages[-1])
+    found = decontamination.contaminated(spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string"),
+                                         spark.createDataFrame(list(enumerate(items)), "item_id long, text string"))
+    assert {r.doc_id: (r.item_id, r.n_words) for r in found.collect()} == {300: (7, 39), 301: (9, 14)}
+    # Of the 300 documents that only have the phrase, the filter lets some pass by chance; none of them through the phrase.
+    assert passages[0].select("doc_id").distinct().count() < 50
