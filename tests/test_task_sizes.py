@@ -32,6 +32,7 @@ def statuses(raw):
 
 
 QUERIES = {
+    "account_status_history": lambda raw: history.status_runs(statuses(raw)),
     "contract_survival_curve": movements.survival_curve,
 }
 
