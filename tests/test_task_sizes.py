@@ -32,6 +32,7 @@ def statuses(raw):
 
 
 QUERIES = {
+    "capital_roll_forward": movements.roll_forward,
     "status_transitions": lambda raw: history.status_transitions_of(statuses(raw)),
     "account_status_history": lambda raw: history.status_runs(statuses(raw)),
     "contract_survival_curve": movements.survival_curve,
