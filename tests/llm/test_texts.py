@@ -6,7 +6,9 @@ import base64
 import math
 import random
 import string
+import time
 from collections import Counter
+from pathlib import Path
 
 import pytest
 import tiktoken
@@ -112,6 +114,22 @@ def test_scores_equal_counted_backoff(spark):
         assert rows[i].score is None if not t else rows[i].score == pytest.approx(total / len(t))
 
 
+def test_scores_leave_no_ngrams_on_disk(spark):
+    def size():
+        folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+        return sum(f.stat().st_size for d in folders for f in Path(d).rglob("shuffle_*") if f.exists())
+
+    draw = random.Random(5)
+    texts = [(i, " ".join(f"{draw.choice('bcdfg')}{draw.choice('aeiou')}{chr(97 + draw.randrange(26))}" for _ in range(400))) for i in range(1000)]
+    docs, before = spark.createDataFrame(texts, "doc_id long, text string"), size()
+    scores = ngram_scores.ngram_scores(docs)
+    until = time.time() + 20  # files go shortly after the job that used them
+    while size() > before + 500_000 and time.time() < until:
+        time.sleep(0.5)
+    assert size() <= before + 500_000
+    assert scores.where("score < 0").count() == 1000
+
+
 def test_page_text_without_surroundings():
     page = """<html><head><title>T</title><script>var a="</p>";</script></head><body><header><h1>Site</h1></header><nav><a href="/a">Menu</a></nav>
       <div class="cookie-notice">We use cookies on this long and winding site.</div><article><h1>A &amp; B</h1><p>One <b>two</b>
