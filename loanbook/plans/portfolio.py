@@ -11,8 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanbook.operators.aggregates import per_account_summary, top_k_per_group
+from loanbook.operators.enrich import join_supplement
+from loanbook.operators.snapshots import by_account
 from loanbook.plans.customer_view import current_report
 from loanbook.plans.reporting import v2_plan
+from loanbook.sources.readers import TableFolder
 
 DATE = "INFORMATION_DATE"
 BALANCE = "ACCOUNT_BALANCE"
@@ -83,9 +86,19 @@ def dpd_bucket(days: str = "DM9_DAYS_PAST_DUE"):
     return expr
 
 
+def supplemented_by_account(clean: DataFrame, supplement: DataFrame) -> DataFrame:
+    """Reportable rows with the supplement, dealt out by account for summaries per account.
+
+    The join and the summary both keep a task's rows in memory, and few columns
+    of a row are left here, so tasks sized by bytes would hold millions of rows.
+    """
+    return join_supplement(by_account(clean, "ACCOUNT_NUMBER"), supplement)
+
+
 def arrears_ageing_v2(spark: SparkSession, folder: str) -> DataFrame:
     """Rows, accounts and arrears amount per snapshot date and days-past-due bucket."""
-    rows = v2_plan(spark, folder).with_supplement.withColumn("dpd_bucket", dpd_bucket())
+    rows = supplemented_by_account(v2_plan(spark, folder).clean, TableFolder(folder).supplement(spark))
+    rows = rows.withColumn("dpd_bucket", dpd_bucket())
     out = per_account_summary(rows, [DATE, "dpd_bucket"], sums={"arrears_total": "DM9_ARREARS_AMOUNT"})
     return out.select(DATE, "dpd_bucket", "row_count", "accounts",
                       F.col("arrears_total").cast("decimal(25,2)").alias("arrears_total"))

@@ -9,7 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from loanbook.operators import snapshots as SN
-from loanbook.plans import history, movements
+from loanbook.plans import history, movements, portfolio
+from loanbook.sources import sinks
 
 
 @pytest.fixture
@@ -44,3 +45,14 @@ def test_results_do_not_depend_on_the_size_of_tasks(raw, monkeypatch, name):
     whole = Counter(QUERIES[name](raw).collect())
     monkeypatch.setattr(SN, "ROWS_PER_TASK", 100)
     assert whole and Counter(QUERIES[name](raw).collect()) == whole
+
+
+def test_rows_with_their_supplement_come_in_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(SN, "ROWS_PER_TASK", 100)
+    # Made-up accounts, three rows each; every second one is in the supplement.
+    clean = spark.range(1500).select((F.col("id") % 500).cast("string").alias("ACCOUNT_NUMBER"), "id")
+    supplement = spark.range(0, 500, 2).select(F.col("id").cast("string").alias("DM9_ACCOUNT_NUMBER"), F.lit(1).alias("DM9_X"))
+    with sinks.session_conf(spark, spark__sql__autoBroadcastJoinThreshold="-1", spark__sql__adaptive__autoBroadcastJoinThreshold="-1"):
+        rows = portfolio.supplemented_by_account(clean, supplement).select("id", "DM9_X", F.spark_partition_id().alias("task")).collect()
+    assert sorted(r.id for r in rows if r.DM9_X) == [i for i in range(1500) if i % 2 == 0] and len(rows) == 1500
+    assert max(Counter(r.task for r in rows).values()) < 300
